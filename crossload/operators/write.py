@@ -15,9 +15,9 @@ Safety rules, because plain Spark writes lose data when they fail:
 
 * A truncate never overwrites in place. The new rows go into a sibling table
   that is renamed over the target only after its write committed, so readers
-  see either all old rows or all new rows. An external target, whose files
-  the catalog does not own, is staged to Parquet first and overwritten from
-  the staged files, which are kept if that last step fails.
+  see either all old rows or all new rows. An external or partitioned
+  target, which cannot be renamed safely, is staged to Parquet first and
+  overwritten from the staged files, which are kept if that last step fails.
 * Keep-schema writes match columns by name at every depth and refuse extra
   source fields and lossy casts before any file is written
   (``operators.schema``).
@@ -149,18 +149,31 @@ def _replace_via_sibling(spark: SparkSession, target: str, build) -> int:
     return rows
 
 
-def _overwrite_external(spark: SparkSession, df: DataFrame, target: str, location: str) -> int:
-    """Stage the conformed rows beside the table, then overwrite from the staged files."""
+def _same_columns(a: DataFrame, b: DataFrame) -> bool:
+    return sorted((f.name.lower(), f.dataType.simpleString()) for f in a.schema.fields) == sorted(
+        (f.name.lower(), f.dataType.simpleString()) for f in b.schema.fields
+    )
+
+
+def _overwrite_staged(spark: SparkSession, df: DataFrame, target: str, location: str) -> int:
+    """Stage the conformed rows beside the table, then overwrite it from the staged files.
+
+    Used where a rename is unsafe: external tables (the catalog does not own
+    their files) and partitioned tables (a rename leaves partition locations
+    behind). Computing the source, the step that fails in practice, happens
+    before the target is touched; the overwrite is a plain file copy, and a
+    static overwrite drops every partition the source lacks.
+    """
     staged = f"{location.rstrip('/')}__staged_{uuid.uuid4().hex[:10]}"
     observed, obs = _observed(df)
     observed.write.mode("errorifexists").parquet(staged)
     rows = _rows(obs)
-    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        spark.read.schema(df.schema).parquet(staged).write.insertInto(target, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
+    # Static mode replaces every partition, so none the source lacks survives.
+    # It is set on a child session (same catalog, own settings) so that
+    # concurrent copies in this session keep their own mode.
+    static = spark.newSession()
+    static.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    static.read.schema(df.schema).parquet(staged).write.insertInto(target, overwrite=True)
     files.remove_path(spark, staged)
     return rows
 
@@ -188,9 +201,12 @@ def write_table(
     if detect_schema and mode == "truncate":
         keep = [c for c in info["partition_by"] if c.lower() in {n.lower() for n in df.columns}]
         parts = partition_by if partition_by is not None else keep
-        if info["type"] == "EXTERNAL":
-            # The source schema replaces the old one: a new external table at a
-            # sibling folder, swapped in once its files are committed.
+        in_place = info["type"] == "EXTERNAL" or bool(info["partition_by"])
+        if in_place and parts == info["partition_by"] and _same_columns(df, spark.table(target)):
+            rows = _overwrite_staged(spark, conform_frame(df, spark.table(target).schema), target, info["location"])
+        elif in_place:
+            # A new schema for a table the catalog cannot rename safely: a new
+            # table over its own folder, swapped in once its files are committed.
             def build_external(new: str) -> int:
                 observed, obs = _observed(df)
                 w = observed.write.format("parquet").mode("errorifexists")
@@ -208,8 +224,8 @@ def write_table(
     if mode == "append":
         return WriteResult(target, mode, "appended", _insert(conformed, target))
 
-    if info["type"] == "EXTERNAL":
-        rows = _overwrite_external(spark, conformed, target, info["location"])
+    if info["type"] == "EXTERNAL" or info["partition_by"]:
+        rows = _overwrite_staged(spark, conformed, target, info["location"])
     else:
 
         def build_like(new: str) -> int:
