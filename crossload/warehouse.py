@@ -10,6 +10,8 @@ is an error, never a silent default.
 
 from __future__ import annotations
 
+import hashlib
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +53,9 @@ class Locations:
     def names(self) -> list[str]:
         return sorted(self._by_name)
 
+    def all(self) -> list[Location]:
+        return list(self._by_name.values())
+
     def get(self, name: str | None) -> Location:
         key = self.normalise(name)
         if key not in self._by_name:
@@ -105,3 +110,34 @@ def table_location(spark: SparkSession, locations: Locations, table: str) -> str
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").collect()
     uri = next((r.data_type for r in rows if r.col_name == "Location"), None)
     return None if uri is None else locations.of_uri(uri)
+
+
+def _encode(part: str) -> str:
+    """A Spark-safe, case-proof identifier for a warehouse name part.
+
+    Spark folds identifier case and rejects some characters, while warehouse
+    names keep case and may differ only in case. Names that are already
+    lower-case identifiers stay as they are; others get a short hash of the
+    exact spelling so distinct names never collide.
+    """
+    safe = re.sub(r"[^a-z0-9_]", "_", part.lower())
+    if safe == part and safe:
+        return safe
+    return f"{safe}_{hashlib.sha1(part.encode('utf-8')).hexdigest()[:8]}"
+
+
+def spark_database(project: str | None, dataset: str, prefix: str = "") -> str:
+    """Spark database holding warehouse dataset ``project:dataset``.
+
+    ``prefix`` keeps several warehouses apart in one Spark catalog.
+    """
+    return f"{prefix}{_encode(project or '')}__{_encode(dataset)}"
+
+
+def spark_name(spec: str, prefix: str = "") -> str:
+    """Spark name of a warehouse name: ``db`` for a dataset, ``db.table`` for a table."""
+    from crossload.functions.specs import parse_spec
+
+    p = parse_spec(spec)
+    db = spark_database(p.project, p.dataset, prefix)
+    return f"{db}.{_encode(p.table)}" if p.is_table else db
