@@ -174,6 +174,8 @@ def _overwrite_staged(spark: SparkSession, df: DataFrame, target: str, location:
     static = spark.newSession()
     static.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     static.read.schema(df.schema).parquet(staged).write.insertInto(target, overwrite=True)
+    # The caller's session caches the table's file listing; drop it.
+    spark.catalog.refreshTable(target)
     files.remove_path(spark, staged)
     return rows
 

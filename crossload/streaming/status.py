@@ -97,6 +97,7 @@ def upsert_status(batch: DataFrame, table: str, buckets: int) -> None:
     dynamic = spark.newSession()
     dynamic.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     dynamic.read.schema(merged.schema).parquet(staged).select(*columns).write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
     files.remove_path(spark, staged)
 
 
