@@ -20,6 +20,13 @@ TABLES = (
     "copy_events",
     "series_definitions",
     "indicator_values",
+    "region",
+    "nation",
+    "customer",
+    "supplier",
+    "part",
+    "orders",
+    "lineitem",
 )
 
 
