@@ -177,3 +177,11 @@ def count_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fidelity.approx_column_profile(_t(spark, tables_dir, "indicator_values"))
+
+
+def copy_retry_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log.copy_retry_outcomes(_t(spark, tables_dir, "copy_events"))
+
+
+def copy_log_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log.copy_log_lateness(_t(spark, tables_dir, "copy_events"))
