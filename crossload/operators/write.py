@@ -35,6 +35,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crossload.functions.specs import WRITE_MODES
 from crossload.operators.schema import conform_frame
@@ -95,7 +96,36 @@ def _rows(obs: Observation) -> int:
     return int(obs.get.get("rows", 0))
 
 
+def _hashable(dt: T.DataType) -> bool:
+    if isinstance(dt, T.MapType):
+        return False
+    if isinstance(dt, T.StructType):
+        return all(_hashable(f.dataType) for f in dt.fields)
+    if isinstance(dt, T.ArrayType):
+        return _hashable(dt.elementType)
+    return True
+
+
+def cluster_for_partitions(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Lay rows out so each task writes few partition folders, whatever the skew.
+
+    Without this every task writes one file per partition value it meets
+    (tasks x values small files). Range partitioning on the partition
+    columns plus a deterministic row hash lets Spark's sampling split a hot
+    value (say, one country holding a tenth of the rows) over several tasks
+    and pack rare values into one, keeping the task count of the input.
+    """
+    n = df.rdd.getNumPartitions()
+    if n <= 1:
+        return df
+    tie = [F.col(f"`{f.name}`") for f in df.schema.fields if _hashable(f.dataType)]
+    keys = [F.col(f"`{c}`") for c in partition_by] + ([F.xxhash64(*tie)] if tie else [])
+    return df.repartitionByRange(n, *keys)
+
+
 def _create(df: DataFrame, name: str, partition_by: list[str] | None) -> int:
+    if partition_by:
+        df = cluster_for_partitions(df, partition_by)
     observed, obs = _observed(df)
     writer = observed.write.format("parquet").mode("errorifexists")
     if partition_by:
@@ -165,7 +195,8 @@ def _overwrite_staged(spark: SparkSession, df: DataFrame, target: str, location:
     static overwrite drops every partition the source lacks.
     """
     staged = f"{location.rstrip('/')}__staged_{uuid.uuid4().hex[:10]}"
-    observed, obs = _observed(df)
+    parts = [c.name for c in spark.catalog.listColumns(target) if c.isPartition]
+    observed, obs = _observed(cluster_for_partitions(df, parts) if parts else df)
     observed.write.mode("errorifexists").parquet(staged)
     rows = _rows(obs)
     # Static mode replaces every partition, so none the source lacks survives.
