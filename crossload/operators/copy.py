@@ -38,12 +38,23 @@ def split_name(name: str) -> tuple[str, str]:
 
 
 def copyable_tables(spark: SparkSession, database: str) -> list[str]:
-    """Tables of a dataset that hold rows; views and temporary views are skipped."""
-    return sorted(
-        t.name
-        for t in spark.catalog.listTables(database)
-        if not t.isTemporary and (t.tableType or "").upper() in ("MANAGED", "EXTERNAL")
-    )
+    """Tables of a dataset that hold rows; views and temporary views are skipped.
+
+    ``SHOW TABLES`` and ``SHOW VIEWS`` read names only, where
+    ``catalog.listTables`` fetches every table's full metadata.
+    """
+    tables = {r.tableName for r in spark.sql(f"SHOW TABLES IN {quote(database)}").collect() if not r.isTemporary}
+    views = {r.viewName for r in spark.sql(f"SHOW VIEWS IN {quote(database)}").collect() if not r.isTemporary}
+    return sorted(tables - views)
+
+
+def _locations_differ(spark: SparkSession, locations: Locations | None, src_db: str, tgt_db: str) -> bool:
+    """Whether two databases lie under different known locations (unknown: copy directly)."""
+    if locations is None:
+        return False
+    a = locations.of_uri(spark.catalog.getDatabase(src_db).locationUri)
+    b = locations.of_uri(spark.catalog.getDatabase(tgt_db).locationUri)
+    return a is not None and b is not None and a != b
 
 
 def copy_across_locations(
@@ -112,10 +123,7 @@ def copy_table(
     elif not database_exists(spark, tgt_db):
         raise CopyError(f"target dataset {tgt_db} does not exist and no location was given")
     if staged is None:
-        staged = locations is not None and (
-            database_location(spark, locations, split_name(source)[0])
-            != database_location(spark, locations, tgt_db)
-        )
+        staged = _locations_differ(spark, locations, split_name(source)[0], tgt_db)
     if staged:
         return copy_across_locations(
             spark, source, target, locations=locations, mode=mode, detect_schema=detect_schema
@@ -159,10 +167,16 @@ def copy_dataset(
         if missing:
             raise CopyError(f"detect_schema false but target tables are missing: {', '.join(missing)}")
 
+    if staged is None:
+        staged = _locations_differ(spark, locations, source, target)
+
     def one(table: str) -> CopyResult:
         src, tgt = f"{source}.{table}", f"{target}.{table}"
         try:
-            r = copy_table(spark, src, tgt, mode=mode, detect_schema=detect_schema, locations=locations, staged=staged)
+            if staged:
+                r = copy_across_locations(spark, src, tgt, locations=locations, mode=mode, detect_schema=detect_schema)
+            else:
+                r = write_table(spark.table(quote(src)), tgt, mode=mode, detect_schema=detect_schema)
             return CopyResult(src, tgt, mode, "copied", r.rows_written)
         except Exception as e:  # reported per table; the other tables go on
             return CopyResult(src, tgt, mode, "failed", None, f"{type(e).__name__}: {e}")
