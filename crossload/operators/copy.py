@@ -48,6 +48,10 @@ def copyable_tables(spark: SparkSession, database: str) -> list[str]:
     return sorted(tables - views)
 
 
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
 def _locations_differ(spark: SparkSession, locations: Locations | None, src_db: str, tgt_db: str) -> bool:
     """Whether two databases lie under different known locations (unknown: copy directly)."""
     if locations is None:
@@ -128,7 +132,13 @@ def copy_table(
         return copy_across_locations(
             spark, source, target, locations=locations, mode=mode, detect_schema=detect_schema
         )
-    return write_table(spark.table(quote(source)), target, mode=mode, detect_schema=detect_schema)
+    return write_table(
+        spark.table(quote(source)),
+        target,
+        mode=mode,
+        detect_schema=detect_schema,
+        source_partitions=partition_columns(spark, source),
+    )
 
 
 def copy_dataset(
@@ -176,7 +186,13 @@ def copy_dataset(
             if staged:
                 r = copy_across_locations(spark, src, tgt, locations=locations, mode=mode, detect_schema=detect_schema)
             else:
-                r = write_table(spark.table(quote(src)), tgt, mode=mode, detect_schema=detect_schema)
+                r = write_table(
+                    spark.table(quote(src)),
+                    tgt,
+                    mode=mode,
+                    detect_schema=detect_schema,
+                    source_partitions=partition_columns(spark, src),
+                )
             return CopyResult(src, tgt, mode, "copied", r.rows_written)
         except Exception as e:  # reported per table; the other tables go on
             return CopyResult(src, tgt, mode, "failed", None, f"{type(e).__name__}: {e}")

@@ -123,8 +123,17 @@ def cluster_for_partitions(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.repartitionByRange(n, *keys)
 
 
-def _create(df: DataFrame, name: str, partition_by: list[str] | None) -> int:
-    if partition_by:
+def _needs_clustering(partition_by: list[str] | None, source_partitions: list[str] | None) -> bool:
+    # A source partitioned by (at least) the target's partition columns has one
+    # value per input file already, so its splits write one folder each.
+    if not partition_by:
+        return False
+    have = {c.lower() for c in source_partitions or []}
+    return not {c.lower() for c in partition_by} <= have
+
+
+def _create(df: DataFrame, name: str, partition_by: list[str] | None, source_partitions: list[str] | None = None) -> int:
+    if _needs_clustering(partition_by, source_partitions):
         df = cluster_for_partitions(df, partition_by)
     observed, obs = _observed(df)
     writer = observed.write.format("parquet").mode("errorifexists")
@@ -185,7 +194,9 @@ def _same_columns(a: DataFrame, b: DataFrame) -> bool:
     )
 
 
-def _overwrite_staged(spark: SparkSession, df: DataFrame, target: str, location: str) -> int:
+def _overwrite_staged(
+    spark: SparkSession, df: DataFrame, target: str, location: str, source_partitions: list[str] | None = None
+) -> int:
     """Stage the conformed rows beside the table, then overwrite it from the staged files.
 
     Used where a rename is unsafe: external tables (the catalog does not own
@@ -196,7 +207,7 @@ def _overwrite_staged(spark: SparkSession, df: DataFrame, target: str, location:
     """
     staged = f"{location.rstrip('/')}__staged_{uuid.uuid4().hex[:10]}"
     parts = [c.name for c in spark.catalog.listColumns(target) if c.isPartition]
-    observed, obs = _observed(cluster_for_partitions(df, parts) if parts else df)
+    observed, obs = _observed(cluster_for_partitions(df, parts) if _needs_clustering(parts, source_partitions) else df)
     observed.write.mode("errorifexists").parquet(staged)
     rows = _rows(obs)
     # Static mode replaces every partition, so none the source lacks survives.
@@ -218,14 +229,20 @@ def write_table(
     mode: str = "truncate",
     detect_schema: bool = True,
     partition_by: list[str] | None = None,
+    source_partitions: list[str] | None = None,
 ) -> WriteResult:
-    """Write ``df`` into catalog table ``target`` (``db.table``); see the module table."""
+    """Write ``df`` into catalog table ``target`` (``db.table``); see the module table.
+
+    ``source_partitions`` names the columns ``df``'s table is partitioned by,
+    so a partitioned target fed by a source partitioned the same way is
+    written without re-clustering.
+    """
     check_options(mode, detect_schema)
     spark = df.sparkSession
     if not table_exists(spark, target):
         if not detect_schema:
             raise TargetMissing(f"target table {target} does not exist and detect_schema is false")
-        return WriteResult(target, mode, "created", _create(df, target, partition_by))
+        return WriteResult(target, mode, "created", _create(df, target, partition_by, source_partitions))
 
     info = table_info(spark, target)
     if info["type"] == "VIEW":
@@ -236,12 +253,15 @@ def write_table(
         parts = partition_by if partition_by is not None else keep
         in_place = info["type"] == "EXTERNAL" or bool(info["partition_by"])
         if in_place and parts == info["partition_by"] and _same_columns(df, spark.table(target)):
-            rows = _overwrite_staged(spark, conform_frame(df, spark.table(target).schema), target, info["location"])
+            rows = _overwrite_staged(
+                spark, conform_frame(df, spark.table(target).schema), target, info["location"], source_partitions
+            )
         elif in_place:
             # A new schema for a table the catalog cannot rename safely: a new
             # table over its own folder, swapped in once its files are committed.
             def build_external(new: str) -> int:
-                observed, obs = _observed(df)
+                laid = cluster_for_partitions(df, parts) if _needs_clustering(parts, source_partitions) else df
+                observed, obs = _observed(laid)
                 w = observed.write.format("parquet").mode("errorifexists")
                 if parts:
                     w = w.partitionBy(*parts)
@@ -250,7 +270,7 @@ def write_table(
 
             rows = _replace_via_sibling(spark, target, build_external)
         else:
-            rows = _replace_via_sibling(spark, target, lambda new: _create(df, new, parts))
+            rows = _replace_via_sibling(spark, target, lambda new: _create(df, new, parts, source_partitions))
         return WriteResult(target, mode, "replaced", rows)
 
     conformed = conform_frame(df, spark.table(target).schema)
@@ -258,7 +278,7 @@ def write_table(
         return WriteResult(target, mode, "appended", _insert(conformed, target))
 
     if info["type"] == "EXTERNAL" or info["partition_by"]:
-        rows = _overwrite_staged(spark, conformed, target, info["location"])
+        rows = _overwrite_staged(spark, conformed, target, info["location"], source_partitions)
     else:
 
         def build_like(new: str) -> int:
