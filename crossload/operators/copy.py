@@ -83,13 +83,11 @@ def copy_across_locations(
     src_loc = database_location(spark, locations, src_db)
     tgt_loc = locations.normalise(target_location) if target_location else database_location(spark, locations, tgt_db)
     sid = staging_id or uuid.uuid4().hex
-    export_dir = locations.staging_uri(src_loc, "export", sid)
-    import_dir = locations.staging_uri(tgt_loc, "import", sid)
-    export_table(spark, source, export_dir)
-    transfer_files(spark, export_dir, import_dir)
-    result = load_table(spark, import_dir, target, mode=mode, detect_schema=detect_schema)
-    files.remove_path(spark, export_dir)
-    files.remove_path(spark, import_dir)
+    exported = export_table(spark, source, locations.staging_uri(src_loc, "export"), sid)
+    moved = transfer_files(spark, exported.path, locations.staging_uri(tgt_loc, "import"), sid)
+    result = load_table(spark, moved.path, target, mode=mode, detect_schema=detect_schema)
+    files.remove_path(spark, exported.path)
+    files.remove_path(spark, moved.path)
     return result
 
 

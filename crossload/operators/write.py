@@ -15,9 +15,11 @@ Safety rules, because plain Spark writes lose data when they fail:
 
 * A truncate never overwrites in place. The new rows go into a sibling table
   that is renamed over the target only after its write committed, so readers
-  see either all old rows or all new rows. An external or partitioned
-  target, which cannot be renamed safely, is staged to Parquet first and
-  overwritten from the staged files, which are kept if that last step fails.
+  see either all old rows or all new rows. An external target gets a new
+  external table over a fresh folder (its old files are never deleted); a
+  managed partitioned target, which cannot be renamed safely, is staged to
+  Parquet first and overwritten from the staged files, which are kept if
+  that last step fails.
 * Keep-schema writes match columns by name at every depth and refuse extra
   source fields and lossy casts before any file is written
   (``operators.schema``).
@@ -143,6 +145,20 @@ def _create(df: DataFrame, name: str, partition_by: list[str] | None, source_par
     return _rows(obs)
 
 
+def _create_external(
+    df: DataFrame, name: str, partition_by: list[str] | None, beside: str, source_partitions: list[str] | None
+) -> int:
+    """Create ``name`` as an external table over a fresh folder next to ``beside``."""
+    if _needs_clustering(partition_by, source_partitions):
+        df = cluster_for_partitions(df, partition_by)
+    observed, obs = _observed(df)
+    writer = observed.write.format("parquet").mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.option("path", f"{beside.rstrip('/')}__{uuid.uuid4().hex[:10]}").saveAsTable(name)
+    return _rows(obs)
+
+
 def _insert(df: DataFrame, name: str, overwrite: bool = False) -> int:
     # Columns already conform to the table's order and types, so the
     # positional insert cannot pair values wrongly.
@@ -199,9 +215,9 @@ def _overwrite_staged(
 ) -> int:
     """Stage the conformed rows beside the table, then overwrite it from the staged files.
 
-    Used where a rename is unsafe: external tables (the catalog does not own
-    their files) and partitioned tables (a rename leaves partition locations
-    behind). Computing the source, the step that fails in practice, happens
+    Used for managed partitioned tables, where a rename is unsafe (it leaves
+    partition locations behind); the files replaced are the table's own.
+    Computing the source, the step that fails in practice, happens
     before the target is touched; the overwrite is a plain file copy, and a
     static overwrite drops every partition the source lacks.
     """
@@ -248,27 +264,35 @@ def write_table(
     if info["type"] == "VIEW":
         raise CopyError(f"target {target} is a view")
 
+    if mode == "truncate" and info["type"] == "EXTERNAL":
+        # The catalog does not own an external table's files, so they are
+        # never deleted: the rows go to a new external table over a fresh
+        # folder beside the old one, swapped in once its files are committed.
+        if detect_schema:
+            keep = [c for c in info["partition_by"] if c.lower() in {n.lower() for n in df.columns}]
+            parts = partition_by if partition_by is not None else keep
+            rows_df = df
+        else:
+            parts = info["partition_by"]
+            rows_df = conform_frame(df, spark.table(target).schema)
+        rows = _replace_via_sibling(
+            spark, target, lambda new: _create_external(rows_df, new, parts, info["location"], source_partitions)
+        )
+        return WriteResult(target, mode, "replaced", rows)
+
     if detect_schema and mode == "truncate":
         keep = [c for c in info["partition_by"] if c.lower() in {n.lower() for n in df.columns}]
         parts = partition_by if partition_by is not None else keep
-        in_place = info["type"] == "EXTERNAL" or bool(info["partition_by"])
-        if in_place and parts == info["partition_by"] and _same_columns(df, spark.table(target)):
+        if info["partition_by"] and parts == info["partition_by"] and _same_columns(df, spark.table(target)):
             rows = _overwrite_staged(
                 spark, conform_frame(df, spark.table(target).schema), target, info["location"], source_partitions
             )
-        elif in_place:
-            # A new schema for a table the catalog cannot rename safely: a new
-            # table over its own folder, swapped in once its files are committed.
-            def build_external(new: str) -> int:
-                laid = cluster_for_partitions(df, parts) if _needs_clustering(parts, source_partitions) else df
-                observed, obs = _observed(laid)
-                w = observed.write.format("parquet").mode("errorifexists")
-                if parts:
-                    w = w.partitionBy(*parts)
-                w.option("path", f"{info['location'].rstrip('/')}__{uuid.uuid4().hex[:10]}").saveAsTable(new)
-                return _rows(obs)
-
-            rows = _replace_via_sibling(spark, target, build_external)
+        elif info["partition_by"]:
+            # A new schema for a partitioned table, which the catalog cannot
+            # rename safely: a new table over its own folder, swapped in.
+            rows = _replace_via_sibling(
+                spark, target, lambda new: _create_external(df, new, parts, info["location"], source_partitions)
+            )
         else:
             rows = _replace_via_sibling(spark, target, lambda new: _create(df, new, parts, source_partitions))
         return WriteResult(target, mode, "replaced", rows)
@@ -277,7 +301,7 @@ def write_table(
     if mode == "append":
         return WriteResult(target, mode, "appended", _insert(conformed, target))
 
-    if info["type"] == "EXTERNAL" or info["partition_by"]:
+    if info["partition_by"]:
         rows = _overwrite_staged(spark, conformed, target, info["location"], source_partitions)
     else:
 

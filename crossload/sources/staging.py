@@ -5,7 +5,9 @@ place, so it goes through self-describing Parquet files: ``export_table``
 unloads into a staging folder of the source's location, ``transfer_files``
 moves them to a staging folder of the target's location as a distributed
 Spark job (never through the driver), and ``load_table`` writes them into
-the target under the copy's write mode.
+the target under the copy's write mode. Each export and transfer writes a
+new sub-folder of its own and returns it; a rerun makes a new folder rather
+than adding files to, or deleting, an earlier one.
 
 Parquet keeps every value: 38-digit decimals, NaN and -0.0, binary, nested
 structs and lists with NULL versus empty, and microsecond timestamps of both
@@ -15,6 +17,7 @@ kinds (``timestamp`` and ``timestamp_ntz``).
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,21 +25,31 @@ from pyspark.sql import functions as F
 from crossload.operators.write import WriteResult, quote, write_table
 
 
-def _count_write(df: DataFrame, path: str) -> int:
+@dataclass(frozen=True)
+class Staged:
+    """A folder of staged files made by one export or transfer, and its row count."""
+
+    path: str
+    rows: int
+
+
+def _count_write(df: DataFrame, folder: str, run_id: str | None) -> Staged:
+    # Each export or transfer writes a folder of its own, so it holds only
+    # this run's files and never touches files it did not make.
+    path = f"{folder.rstrip('/')}/{run_id or uuid.uuid4().hex}"
     obs = Observation(f"rows_{uuid.uuid4().hex}")
-    # Overwrite: a rerun replaces this export's files instead of adding to them.
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get.get("rows", 0))
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return Staged(path, int(obs.get.get("rows", 0)))
 
 
-def export_table(spark: SparkSession, source: str, path: str) -> int:
-    """Unload catalog table ``source`` to Parquet files under ``path``; returns rows exported."""
-    return _count_write(spark.table(quote(source)), path)
+def export_table(spark: SparkSession, source: str, folder: str, run_id: str | None = None) -> Staged:
+    """Unload catalog table ``source`` to Parquet files in a new sub-folder of ``folder``."""
+    return _count_write(spark.table(quote(source)), folder, run_id)
 
 
-def transfer_files(spark: SparkSession, from_path: str, to_path: str) -> int:
+def transfer_files(spark: SparkSession, from_path: str, to_folder: str, run_id: str | None = None) -> Staged:
     """Move staged files between locations with one distributed read-and-write."""
-    return _count_write(spark.read.parquet(from_path), to_path)
+    return _count_write(spark.read.parquet(from_path), to_folder, run_id)
 
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame:

@@ -49,21 +49,22 @@ def test_staged_and_direct_copies_agree_and_staging_is_removed(spark, wh, source
         assert files.list_data_files(spark, wh.locations.staging_uri(loc)) == []
 
 
-def test_export_is_self_describing_and_rerun_replaces(spark, wh, source):
+def test_export_is_self_describing_and_each_run_has_its_own_folder(spark, wh, source):
     src = f"{source}.indicator_values"
-    path = wh.locations.staging_uri("eu", "export", "t1")
-    n = export_table(spark, src, path)
-    n2 = export_table(spark, src, path)
-    back = spark.read.parquet(path)
-    assert n == n2 == back.count()
+    folder = wh.locations.staging_uri("eu", "export", "t1")
+    first = export_table(spark, src, folder)
+    again = export_table(spark, src, folder)
+    assert first.path != again.path and first.path.startswith(folder)
+    back = spark.read.parquet(again.path)
+    assert first.rows == again.rows == back.count()
     assert back.schema == spark.table(src).schema
     assert same_multiset(back, spark.table(src))
+    assert files.path_exists(spark, first.path)  # an earlier export is never deleted
 
 
 def test_load_appends_and_leaves_files(spark, wh, source):
     src = f"{source}.series_definitions"
-    path = wh.locations.staging_uri("us", "import", "t2")
-    export_table(spark, src, path)
+    path = export_table(spark, src, wh.locations.staging_uri("us", "import", "t2")).path
     before = files.list_data_files(spark, path)
     target = f"{wh.db('us_ds', 'us')}.defs"
     load_table(spark, path, target)

@@ -194,7 +194,7 @@ def test_partitioned_truncate_drops_absent_partitions(spark, wh):
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
 
 
-def test_external_target_truncate_keeps_rows_on_failure(spark, wh):
+def test_external_target_truncate_keeps_rows_on_failure_and_old_files(spark, wh):
     t = f"{wh.db('w')}.ext"
     spark.createDataFrame([(1,)], "a bigint").write.parquet(f"{wh.base}/ext")
     spark.catalog.createTable(t, path=f"{wh.base}/ext", source="parquet")
@@ -207,6 +207,8 @@ def test_external_target_truncate_keeps_rows_on_failure(spark, wh):
     assert spark.table(t).collect() == [(1,)]
     write_table(spark.createDataFrame([(5,), (6,)], "a bigint"), t, detect_schema=False)
     assert sorted(spark.table(t).collect()) == [(5,), (6,)]
+    # files the library did not make are never deleted
+    assert sorted(spark.read.parquet(f"{wh.base}/ext").collect()) == [(1,)]
 
 
 def test_bad_options_are_refused(spark, wh):
