@@ -14,6 +14,8 @@ their shortest exact text and marks every NULL explicitly at every depth.
 * ``count_duplicate_rows``: rows and distinct rows per table.
 * ``approx_column_profile``: exact NULL counts and sketch-based distinct
   counts for every column in a single pass.
+* ``partition_diff``: which partition values differ between two tables, so
+  only those need copying again.
 """
 
 from __future__ import annotations
@@ -178,3 +180,46 @@ def approx_column_profile(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
 
 def union_reports(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def partition_diff(source: DataFrame, target: DataFrame, by: list[str]) -> DataFrame:
+    """Per value of the partition columns ``by``: row counts on both sides and a status.
+
+    status: 'same' (same multiset of rows), 'changed', 'source_only' or
+    'target_only'. Each side is one grouped aggregation of row counts and
+    two summed 64-bit row hashes (as in ``table_fingerprint``), partially
+    aggregated before the shuffle, so a partition holding a large share of
+    the rows costs no more than the others; the two sides then meet in a
+    join with one row per partition value. Rows compare as in
+    ``verify_copy_fidelity``, up to a negligible chance of equal hashes.
+    """
+    target = target.select(*[F.col(f"`{c}`") for c in source.columns])
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        key = row_key(df)
+        return df.groupBy(*[F.col(f"`{c}`").alias(f"_p{i}") for i, c in enumerate(by)]).agg(
+            F.count(F.lit(1)).alias(f"n_{tag}"),
+            F.sum(F.xxhash64(key).cast("decimal(38,0)")).alias(f"a_{tag}"),
+            F.sum(F.xxhash64(F.lit("second"), key).cast("decimal(38,0)")).alias(f"b_{tag}"),
+        )
+
+    s, t = side(source, "source"), side(target, "target")
+    cond = [s[f"_p{i}"].eqNullSafe(t[f"_p{i}"]) for i in range(len(by))]
+    joined = s.join(t, cond, "full")
+    status = (
+        F.when(F.col("n_target").isNull(), "source_only")
+        .when(F.col("n_source").isNull(), "target_only")
+        .when(
+            (F.col("n_source") == F.col("n_target"))
+            & (F.col("a_source") == F.col("a_target"))
+            & (F.col("b_source") == F.col("b_target")),
+            "same",
+        )
+        .otherwise("changed")
+    )
+    return joined.select(
+        *[F.coalesce(s[f"_p{i}"], t[f"_p{i}"]).alias(c) for i, c in enumerate(by)],
+        F.coalesce(F.col("n_source"), F.lit(0)).alias("n_source"),
+        F.coalesce(F.col("n_target"), F.lit(0)).alias("n_target"),
+        status.alias("status"),
+    )

@@ -96,3 +96,22 @@ def test_profile_counts(spark, sf):
             assert got == true, c
         else:
             assert abs(got - true) <= 0.05 * true, c
+
+
+def test_partition_diff(spark):
+    schema = "k string, v double, t array<string>"
+    src = spark.createDataFrame(
+        [("a", 1.0, ["x"]), ("a", 2.0, None), ("b", 0.0, []), ("c", 3.0, ["y"]), (None, 4.0, None)], schema
+    )
+    tgt = spark.createDataFrame(
+        [("a", 2.0, None), ("a", 1.0, ["x"]), ("b", -0.0, []), ("d", 5.0, None), (None, 4.0, None), (None, 4.0, None)],
+        schema,
+    )
+    got = {r.k: (r.n_source, r.n_target, r.status) for r in fidelity.partition_diff(src, tgt, ["k"]).collect()}
+    assert got == {
+        "a": (2, 2, "same"),
+        "b": (1, 1, "changed"),  # -0.0 is not 0.0
+        "c": (1, 0, "source_only"),
+        "d": (0, 1, "target_only"),
+        None: (1, 2, "changed"),
+    }

@@ -1,4 +1,4 @@
-"""Planning queries without reference SQL, against plain-Python recomputations."""
+"""Planning queries without a SQL definition, against plain-Python recomputations."""
 
 import json
 import math

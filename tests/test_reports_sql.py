@@ -1,4 +1,4 @@
-"""Every report with reference SQL matches it, on the regular and the odd tables."""
+"""Every report with a SQL definition matches it, on the regular and the odd tables."""
 
 from pathlib import Path
 
@@ -12,14 +12,14 @@ SQL = {p.stem: p for p in ROOT.glob("**/sql/*.sql")}
 NAMES = sorted(n for n in SQL if hasattr(jobs, n))
 
 
-def test_every_reference_query_has_a_job():
+def test_every_sql_definition_has_a_job():
     assert set(SQL) == set(NAMES)
     assert len(NAMES) >= 17
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_report_matches_reference_sql(spark, data_dir, tables, name):
+def test_report_matches_its_sql(spark, data_dir, tables, name):
     d = f"{data_dir}/{tables}"
     df = getattr(jobs, name)(spark, d)
     spark_only, duck_only = frames.diff(df, frames.duck(d, SQL[name].read_text()))
