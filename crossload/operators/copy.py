@@ -91,6 +91,33 @@ def copy_across_locations(
     return result
 
 
+def copy_checked(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    *,
+    mode: str,
+    detect_schema: bool,
+    locations: Locations | None,
+    staged: bool,
+) -> WriteResult:
+    """Copy one table whose copy was already checked and whose staging is decided."""
+    if staged:
+        return copy_across_locations(spark, source, target, locations=locations, mode=mode, detect_schema=detect_schema)
+    return write_table(
+        spark.table(quote(source)),
+        target,
+        mode=mode,
+        detect_schema=detect_schema,
+        source_partitions=partition_columns(spark, source),
+    )
+
+
+def staging_needed(spark: SparkSession, locations: Locations | None, source: str, target: str) -> bool:
+    """Whether a copy between these two tables or datasets crosses locations."""
+    return _locations_differ(spark, locations, source.split(".")[0], target.split(".")[0])
+
+
 def copy_table(
     spark: SparkSession,
     source: str,
@@ -125,17 +152,9 @@ def copy_table(
     elif not database_exists(spark, tgt_db):
         raise CopyError(f"target dataset {tgt_db} does not exist and no location was given")
     if staged is None:
-        staged = _locations_differ(spark, locations, split_name(source)[0], tgt_db)
-    if staged:
-        return copy_across_locations(
-            spark, source, target, locations=locations, mode=mode, detect_schema=detect_schema
-        )
-    return write_table(
-        spark.table(quote(source)),
-        target,
-        mode=mode,
-        detect_schema=detect_schema,
-        source_partitions=partition_columns(spark, source),
+        staged = staging_needed(spark, locations, source, target)
+    return copy_checked(
+        spark, source, target, mode=mode, detect_schema=detect_schema, locations=locations, staged=staged
     )
 
 
@@ -149,51 +168,23 @@ def copy_dataset(
     target_location: str | None = None,
     locations: Locations | None = None,
     staged: bool | None = None,
+    composite: bool = False,
     max_parallel: int = 4,
 ) -> list[CopyResult]:
     """Copy every table of dataset ``source`` to the same name in dataset ``target``.
 
     Views are skipped and tables found only in the target are left alone.
-    The target dataset is created at most once, before any table is copied.
-    Copies go to different tables, so they run concurrently; a failed table
-    is reported and the others go on.
+    The whole copy is checked first and refused with every reason; the
+    target dataset is created at most once, before any table is copied.
+    Tables copy concurrently; a failed table is reported and the others go
+    on, unless ``composite``, where the first failure cancels the rest and
+    raises ``CopyRunFailed``.
     """
-    check_options(mode, detect_schema)
-    if not database_exists(spark, source):
-        raise CopyError(f"source dataset {source} does not exist")
-    if source.strip().lower() == target.strip().lower():
-        raise CopyError(f"source and target are the same dataset: {source}")
-    tables = copyable_tables(spark, source)
-    if target_location is not None:
-        if locations is None:
-            raise CopyError("a target location needs the known locations")
-        create_dataset(spark, locations, target, target_location)
-    elif not database_exists(spark, target):
-        raise CopyError(f"target dataset {target} does not exist and no location was given")
-    if not detect_schema:
-        missing = [t for t in tables if not spark.catalog.tableExists(f"{target}.{t}")]
-        if missing:
-            raise CopyError(f"detect_schema false but target tables are missing: {', '.join(missing)}")
-
-    if staged is None:
-        staged = _locations_differ(spark, locations, source, target)
-
-    def one(table: str) -> CopyResult:
-        src, tgt = f"{source}.{table}", f"{target}.{table}"
-        try:
-            if staged:
-                r = copy_across_locations(spark, src, tgt, locations=locations, mode=mode, detect_schema=detect_schema)
-            else:
-                r = write_table(
-                    spark.table(quote(src)),
-                    tgt,
-                    mode=mode,
-                    detect_schema=detect_schema,
-                    source_partitions=partition_columns(spark, src),
-                )
-            return CopyResult(src, tgt, mode, "copied", r.rows_written)
-        except Exception as e:  # reported per table; the other tables go on
-            return CopyResult(src, tgt, mode, "failed", None, f"{type(e).__name__}: {e}")
-
-    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
-        return list(pool.map(one, tables))
+    from crossload.operators.runner import Copy, run_copies
+
+    copy = Copy(source, target, mode=mode, detect_schema=detect_schema, target_location=target_location, staged=staged)
+    outcomes = run_copies(spark, [copy], locations=locations, composite=composite, max_parallel=max_parallel)
+    rejected = [o for o in outcomes if o.status == "rejected"]
+    if rejected:
+        raise CopyError(f"dataset copy {source} -> {target} refused: {', '.join(rejected[0].reasons)}")
+    return [CopyResult(o.source_table, o.target_table, mode, o.status, o.rows_written, o.error) for o in outcomes]

@@ -26,29 +26,41 @@ import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from crossload.functions.specs import WRITE_MODES
-from crossload.operators.copy import copy_table, copyable_tables
+from crossload.operators.copy import copy_checked, copyable_tables, staging_needed
 from crossload.warehouse import Locations, create_dataset, database_exists
 
 
+_UNSET = object()
+
+# Built-in option values; a copy's own value beats the list's defaults, which beat these.
+BUILT_IN = {"mode": "truncate", "detect_schema": True, "target_location": None, "staged": None}
+
+
 @dataclass(frozen=True)
 class Copy:
-    """One copy of a list: a table or a dataset, with its resolved options."""
+    """One copy of a list: a table or a dataset, and the options it sets itself."""
 
     source: str | None
     target: str | None
-    mode: object = "truncate"
-    detect_schema: object = True
-    target_location: str | None = None
-    staged: bool | None = None
+    mode: object = _UNSET
+    detect_schema: object = _UNSET
+    target_location: object = _UNSET
+    staged: object = _UNSET
     key: tuple = field(default=())
 
 
+def resolve(copy: Copy, defaults: dict | None = None) -> Copy:
+    """The copy with every unset option taken from ``defaults``, else the built-in value."""
+    d = {**BUILT_IN, **(defaults or {})}
+    return replace(copy, **{k: d[k] for k in BUILT_IN if getattr(copy, k) is _UNSET})
+
+
 @dataclass(frozen=True)
 class Outcome:
     copy: Copy
@@ -158,6 +170,7 @@ def run_copies(
     spark: SparkSession,
     copies: list[Copy],
     *,
+    defaults: dict | None = None,
     locations: Locations | None = None,
     composite: bool = False,
     max_parallel: int = 4,
@@ -165,10 +178,14 @@ def run_copies(
 ) -> list[Outcome]:
     """Run every copy once; see the module docstring. Returns one outcome per table copy.
 
+    ``defaults`` holds list-wide options (``mode``, ``detect_schema``,
+    ``target_location``, ``staged``) for copies that do not set them.
+
     ``on_event(copy, source_table, target_table, state, rows, error)`` is
     called with SUBMITTED before each table copy and DONE or FAILED after,
     for a durable copy log.
     """
+    copies = [resolve(c, defaults) for c in copies]
     reasons = check_copies(spark, copies, locations)
     if any(reasons):
         return [
@@ -185,6 +202,11 @@ def run_copies(
 
     planned = expand(spark, copies)
     wave_of = waves(planned)
+    # Decided once per listed copy: all tables of a dataset copy share it.
+    staged = {
+        id(c): c.staged if c.staged is not None else staging_needed(spark, locations, c.source, c.target)
+        for c in copies
+    }
     results: dict[int, Outcome] = {}
     group = f"copy-run-{uuid.uuid4().hex}"
     stopped = threading.Event()
@@ -199,8 +221,8 @@ def run_copies(
         if on_event:
             on_event(c, s, t, "SUBMITTED", None, None)
         try:
-            r = copy_table(
-                spark, s, t, mode=c.mode, detect_schema=c.detect_schema, locations=locations, staged=c.staged
+            r = copy_checked(
+                spark, s, t, mode=c.mode, detect_schema=c.detect_schema, locations=locations, staged=staged[id(c)]
             )
         except Exception as e:  # one copy's failure is reported, never lost
             if stopped.is_set():

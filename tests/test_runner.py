@@ -99,3 +99,21 @@ def test_independent_run_reports_failure_and_goes_on(spark, wh, dims):
     outcomes = run_copies(spark, copies, locations=wh.locations)
     assert [o.status for o in outcomes] == ["failed", "copied"]
     assert "missing_in_target" in outcomes[0].error or "does not fit" in outcomes[0].error
+
+
+def test_list_defaults_fill_only_unset_options(spark, wh, dims):
+    dst = wh.name("dims_copy")
+    write_table(spark.table(f"{dims}.region"), f"{dst}.a")
+    write_table(spark.table(f"{dims}.region"), f"{dst}.b")
+    copies = [Copy(f"{dims}.region", f"{dst}.a"), Copy(f"{dims}.region", f"{dst}.b", mode="truncate")]
+    outcomes = run_copies(spark, copies, defaults={"mode": "append"}, locations=wh.locations)
+    n = spark.table(f"{dims}.region").count()
+    assert [o.copy.mode for o in outcomes] == ["append", "truncate"]
+    assert spark.table(f"{dst}.a").count() == 2 * n and spark.table(f"{dst}.b").count() == n
+
+
+def test_composite_dataset_copy(spark, wh, dims):
+    from crossload.operators.copy import copy_dataset
+
+    results = copy_dataset(spark, dims, wh.name("fresh"), target_location="eu", locations=wh.locations, composite=True)
+    assert sorted(r.status for r in results) == ["copied"] * 3
