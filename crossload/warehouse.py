@@ -36,7 +36,9 @@ class Locations:
 
     @staticmethod
     def normalise(name: str | None) -> str | None:
-        return None if name is None else name.strip().lower()
+        # Spaces only, as Spark's trim(): the planning queries and the
+        # runtime checks must agree on which names are known.
+        return None if name is None else name.strip(" ").lower()
 
     @classmethod
     def from_frame(cls, roots: DataFrame, rewrite=None) -> Locations:
