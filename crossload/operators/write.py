@@ -98,14 +98,7 @@ def _rows(obs: Observation) -> int:
     return int(obs.get.get("rows", 0))
 
 
-def _hashable(dt: T.DataType) -> bool:
-    if isinstance(dt, T.MapType):
-        return False
-    if isinstance(dt, T.StructType):
-        return all(_hashable(f.dataType) for f in dt.fields)
-    if isinstance(dt, T.ArrayType):
-        return _hashable(dt.elementType)
-    return True
+_NESTED = (T.StructType, T.ArrayType, T.MapType)
 
 
 def cluster_for_partitions(df: DataFrame, partition_by: list[str]) -> DataFrame:
@@ -115,12 +108,15 @@ def cluster_for_partitions(df: DataFrame, partition_by: list[str]) -> DataFrame:
     (tasks x values small files). Range partitioning on the partition
     columns plus a deterministic row hash lets Spark's sampling split a hot
     value (say, one country holding a tenth of the rows) over several tasks
-    and pack rare values into one, keeping the task count of the input.
+    and pack rare values into one. The task count is that of the input, or
+    the cluster's default parallelism if larger, so many partition folders
+    are written in parallel even from a few input files.
     """
-    n = df.rdd.getNumPartitions()
+    n = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
     if n <= 1:
         return df
-    tie = [F.col(f"`{f.name}`") for f in df.schema.fields if _hashable(f.dataType)]
+    # Top-level scalar columns only: enough to split a hot value, cheap to hash.
+    tie = [F.col(f"`{f.name}`") for f in df.schema.fields if not isinstance(f.dataType, _NESTED)]
     keys = [F.col(f"`{c}`") for c in partition_by] + ([F.xxhash64(*tie)] if tie else [])
     return df.repartitionByRange(n, *keys)
 
