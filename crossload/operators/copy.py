@@ -91,6 +91,12 @@ def copy_across_locations(
     return result
 
 
+def export_in_place(spark: SparkSession, source: str, locations: Locations, run_id: str | None = None):
+    """Export ``source`` under the staging area of its own location; returns the staged folder."""
+    loc = database_location(spark, locations, split_name(source)[0])
+    return export_table(spark, source, locations.staging_uri(loc, "export"), run_id)
+
+
 def copy_checked(
     spark: SparkSession,
     source: str,
@@ -100,6 +106,7 @@ def copy_checked(
     detect_schema: bool,
     locations: Locations | None,
     staged: bool,
+    partition_by: list[str] | None = None,
 ) -> WriteResult:
     """Copy one table whose copy was already checked and whose staging is decided."""
     if staged:
@@ -109,6 +116,7 @@ def copy_checked(
         target,
         mode=mode,
         detect_schema=detect_schema,
+        partition_by=partition_by,
         source_partitions=partition_columns(spark, source),
     )
 
@@ -128,12 +136,15 @@ def copy_table(
     target_location: str | None = None,
     locations: Locations | None = None,
     staged: bool | None = None,
+    partition_by: list[str] | None = None,
 ) -> WriteResult:
     """Copy catalog table ``source`` to ``target``; the table name may differ.
 
     ``target_location`` creates the target dataset there first (refused if it
     exists). ``staged=None`` stages only when the two datasets lie in
-    different locations; that needs ``locations``.
+    different locations; that needs ``locations``. ``partition_by`` lays
+    out a target the copy creates (a direct copy keeps an existing target's
+    layout).
     """
     check_options(mode, detect_schema)
     if source.strip().lower() == target.strip().lower():
@@ -154,7 +165,14 @@ def copy_table(
     if staged is None:
         staged = staging_needed(spark, locations, source, target)
     return copy_checked(
-        spark, source, target, mode=mode, detect_schema=detect_schema, locations=locations, staged=staged
+        spark,
+        source,
+        target,
+        mode=mode,
+        detect_schema=detect_schema,
+        locations=locations,
+        staged=staged,
+        partition_by=partition_by,
     )
 
 
