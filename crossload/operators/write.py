@@ -295,6 +295,8 @@ def write_table(
 
     conformed = conform_frame(df, spark.table(target).schema)
     if mode == "append":
+        if _needs_clustering(info["partition_by"], source_partitions):
+            conformed = cluster_for_partitions(conformed, info["partition_by"])
         return WriteResult(target, mode, "appended", _insert(conformed, target))
 
     if info["partition_by"]:

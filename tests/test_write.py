@@ -228,3 +228,12 @@ def test_lossless_widenings():
         assert compatibility_problems(s, t) == []
     for s, t in bad:
         assert compatibility_problems(s, t)
+
+
+def test_append_into_partitioned_target_keeps_every_row(spark, wh):
+    t = f"{wh.db('w')}.parts_append"
+    src = spark.createDataFrame([(i, k) for i, k in enumerate("AAAAABBC")], "a bigint, k string").repartition(4)
+    write_table(src, t, partition_by=["k"])
+    write_table(src, t, mode="append")
+    got = spark.table(t).groupBy("k").count().orderBy("k").collect()
+    assert [tuple(r) for r in got] == [("A", 10), ("B", 4), ("C", 2)]
