@@ -210,3 +210,49 @@ def copy_retry_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def copy_log_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: copy events, late arrivals and the longest arrival delay."""
     return log.copy_log_lateness(_t(spark, tables_dir, "copy_events"))
+
+
+JOBS = (
+    "resolve_copy_options",
+    "expand_dataset_copies",
+    "validate_copy_list",
+    "plan_target_datasets",
+    "plan_target_tables",
+    "dataset_copy_diff",
+    "schedule_copy_waves",
+    "check_schema_compatibility",
+    "copy_volume_by_route",
+    "resolve_dataset_locations",
+    "location_inventory",
+    "case_collision_tables",
+    "detect_source_schema",
+    "copy_run_status",
+    "run_summary",
+    "copy_duration_percentiles",
+    "slowest_copies_top_k",
+    "stale_targets",
+    "failed_copy_errors",
+    "reconcile_rows_written",
+    "copy_retry_outcomes",
+    "copy_log_lateness",
+    "table_fingerprint",
+    "count_duplicate_rows",
+    "approx_column_profile",
+)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``spark-submit crossload/jobs.py JOB TABLES_DIR OUTPUT``: run one job, write Parquet."""
+    import argparse
+
+    parser = argparse.ArgumentParser(prog="crossload.jobs", description=__doc__)
+    parser.add_argument("job", choices=JOBS)
+    parser.add_argument("tables_dir", help="folder holding <table>.parquet inputs")
+    parser.add_argument("output", help="new folder for the job's result (must not exist)")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName(f"crossload-{args.job}").getOrCreate()
+    globals()[args.job](spark, args.tables_dir).write.mode("errorifexists").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
