@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from crossload.operators.copy import copy_dataset, copy_table
 from crossload.operators.write import CopyError, write_table

@@ -1,7 +1,6 @@
 """Running copy lists: validate all first, write each target once, composite runs."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from crossload.operators.runner import Copy, CopyRunFailed, check_copies, run_copies, waves
 from crossload.operators.write import write_table

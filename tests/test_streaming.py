@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from crossload.reports.copylog import copy_run_status
 from crossload.streaming.replicate import replicate_stream
