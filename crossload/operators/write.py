@@ -200,6 +200,23 @@ def _replace_via_sibling(spark: SparkSession, target: str, build) -> int:
     return rows
 
 
+def child_session(spark: SparkSession, **settings: str) -> SparkSession:
+    """A session on the same catalog with the caller's SQL settings plus ``settings``.
+
+    Settings changed on it do not leak into concurrent work of the caller.
+    """
+    child = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and key not in settings:
+            try:
+                child.conf.set(key, value)
+            except Exception:
+                pass  # static settings are shared already and cannot be set again
+    for key, value in settings.items():
+        child.conf.set(key, value)
+    return child
+
+
 def _same_columns(a: DataFrame, b: DataFrame) -> bool:
     return sorted((f.name.lower(), f.dataType.simpleString()) for f in a.schema.fields) == sorted(
         (f.name.lower(), f.dataType.simpleString()) for f in b.schema.fields
@@ -225,8 +242,7 @@ def _overwrite_staged(
     # Static mode replaces every partition, so none the source lacks survives.
     # It is set on a child session (same catalog, own settings) so that
     # concurrent copies in this session keep their own mode.
-    static = spark.newSession()
-    static.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    static = child_session(spark, **{"spark.sql.sources.partitionOverwriteMode": "static"})
     static.read.schema(df.schema).parquet(staged).write.insertInto(target, overwrite=True)
     # The caller's session caches the table's file listing; drop it.
     spark.catalog.refreshTable(target)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from crossload.operators.write import quote, table_info
+from crossload.operators.write import child_session, quote, table_info
 from crossload.reports.copylog import FINAL_STATES
 from crossload.sources import files
 
@@ -94,8 +94,7 @@ def upsert_status(batch: DataFrame, table: str, buckets: int) -> None:
     loc = table_info(spark, table)["location"]
     staged = f"{loc.rstrip('/')}__staged_{uuid.uuid4().hex[:10]}"
     merged.write.mode("errorifexists").parquet(staged)
-    dynamic = spark.newSession()
-    dynamic.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    dynamic = child_session(spark, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     dynamic.read.schema(merged.schema).parquet(staged).select(*columns).write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
     files.remove_path(spark, staged)

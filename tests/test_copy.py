@@ -1,6 +1,5 @@
 """Copy jobs: one table, across locations, into a new dataset, whole datasets."""
 
-
 import pytest
 
 from crossload.operators.copy import copy_dataset, copy_table
