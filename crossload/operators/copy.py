@@ -47,10 +47,6 @@ def copyable_tables(spark: SparkSession, database: str) -> list[str]:
     return sorted(tables - views)
 
 
-def partition_columns(spark: SparkSession, table: str) -> list[str]:
-    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-
-
 def _locations_differ(spark: SparkSession, locations: Locations | None, src_db: str, tgt_db: str) -> bool:
     """Whether two databases lie under different known locations (unknown: copy directly)."""
     if locations is None:
@@ -116,7 +112,7 @@ def copy_checked(
         mode=mode,
         detect_schema=detect_schema,
         partition_by=partition_by,
-        source_partitions=partition_columns(spark, source),
+        source_table=source,
     )
 
 

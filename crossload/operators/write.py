@@ -33,6 +33,7 @@ from the source's file splits, which is what a copy at scale needs.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -44,6 +45,10 @@ from crossload.operators.schema import conform_frame
 from crossload.sources import files
 
 
+# Partition columns of a write's source: known, looked up on demand, or unknown.
+SourceParts = list[str] | Callable[[], list[str]] | None
+
+
 class CopyError(ValueError):
     """A copy was refused before anything was written."""
 
@@ -76,11 +81,36 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    """Partition columns of a catalog table, from its metadata alone.
+
+    ``DESCRIBE TABLE`` reads the catalog entry; ``catalog.listColumns``
+    resolves the table, which lists all of its files first.
+    """
+    return _partitions_of(spark.sql(f"DESCRIBE TABLE {quote(name)}").collect())
+
+
+def _partitions_of(rows) -> list[str]:
+    parts, inside = [], False
+    for r in rows:
+        name = (r.col_name or "").strip()
+        if name == "# Partition Information":
+            inside = True
+        elif inside and name.startswith("#"):
+            if name != "# col_name":
+                break
+        elif inside and name:
+            parts.append(name)
+        elif inside and not name:
+            break
+    return parts
+
+
 def table_info(spark: SparkSession, name: str) -> dict:
-    """Type, location and partition columns of a catalog table."""
+    """Type, location and partition columns of a catalog table (one metadata call)."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect()
     info = {r.col_name: r.data_type for r in rows}
-    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    parts = _partitions_of(rows)
     return {
         "type": (info.get("Type") or "").upper(),
         "location": info.get("Location"),
@@ -121,16 +151,18 @@ def cluster_for_partitions(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.repartitionByRange(n, *keys)
 
 
-def _needs_clustering(partition_by: list[str] | None, source_partitions: list[str] | None) -> bool:
+def _needs_clustering(partition_by: list[str] | None, source_partitions: SourceParts) -> bool:
     # A source partitioned by (at least) the target's partition columns has one
     # value per input file already, so its splits write one folder each.
+    # ``source_partitions`` is a list or a callable giving one, looked up only here.
     if not partition_by:
         return False
-    have = {c.lower() for c in source_partitions or []}
+    known = source_partitions() if callable(source_partitions) else source_partitions
+    have = {c.lower() for c in known or []}
     return not {c.lower() for c in partition_by} <= have
 
 
-def _create(df: DataFrame, name: str, partition_by: list[str] | None, source_partitions: list[str] | None = None) -> int:
+def _create(df: DataFrame, name: str, partition_by: list[str] | None, source_partitions: SourceParts = None) -> int:
     if _needs_clustering(partition_by, source_partitions):
         df = cluster_for_partitions(df, partition_by)
     observed, obs = _observed(df)
@@ -142,7 +174,7 @@ def _create(df: DataFrame, name: str, partition_by: list[str] | None, source_par
 
 
 def _create_external(
-    df: DataFrame, name: str, partition_by: list[str] | None, beside: str, source_partitions: list[str] | None
+    df: DataFrame, name: str, partition_by: list[str] | None, beside: str, source_partitions: SourceParts
 ) -> int:
     """Create ``name`` as an external table over a fresh folder next to ``beside``."""
     if _needs_clustering(partition_by, source_partitions):
@@ -224,7 +256,7 @@ def _same_columns(a: DataFrame, b: DataFrame) -> bool:
 
 
 def _overwrite_staged(
-    spark: SparkSession, df: DataFrame, target: str, location: str, source_partitions: list[str] | None = None
+    spark: SparkSession, df: DataFrame, target: str, location: str, source_partitions: SourceParts = None
 ) -> int:
     """Stage the conformed rows beside the table, then overwrite it from the staged files.
 
@@ -235,7 +267,7 @@ def _overwrite_staged(
     static overwrite drops every partition the source lacks.
     """
     staged = f"{location.rstrip('/')}__staged_{uuid.uuid4().hex[:10]}"
-    parts = [c.name for c in spark.catalog.listColumns(target) if c.isPartition]
+    parts = partition_columns(spark, target)
     observed, obs = _observed(cluster_for_partitions(df, parts) if _needs_clustering(parts, source_partitions) else df)
     observed.write.mode("errorifexists").parquet(staged)
     rows = _rows(obs)
@@ -258,15 +290,22 @@ def write_table(
     detect_schema: bool = True,
     partition_by: list[str] | None = None,
     source_partitions: list[str] | None = None,
+    source_table: str | None = None,
 ) -> WriteResult:
     """Write ``df`` into catalog table ``target`` (``db.table``); see the module table.
 
-    ``source_partitions`` names the columns ``df``'s table is partitioned by,
-    so a partitioned target fed by a source partitioned the same way is
-    written without re-clustering.
+    ``source_partitions`` names the columns ``df``'s table is partitioned by
+    (or ``source_table`` names that table, looked up only when the target is
+    partitioned), so a partitioned target fed by a source partitioned the
+    same way is written without re-clustering.
     """
     check_options(mode, detect_schema)
     spark = df.sparkSession
+    if source_partitions is None and source_table is not None:
+
+        def source_partitions() -> list[str]:
+            return partition_columns(spark, source_table)
+
     if not table_exists(spark, target):
         if not detect_schema:
             raise TargetMissing(f"target table {target} does not exist and detect_schema is false")
