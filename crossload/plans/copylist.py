@@ -86,6 +86,8 @@ def _split(df: DataFrame, col: str, prefix: str) -> DataFrame:
 
 
 def _dataset_keys(datasets: DataFrame, prefix: str) -> DataFrame:
+    # One row per (project, dataset) even if the snapshot repeats one, so a
+    # lookup never multiplies the rows it is joined to.
     return datasets.select(
         F.col("project").alias(f"{prefix}_project"),
         F.col("dataset").alias(f"{prefix}_dataset"),
@@ -144,11 +146,11 @@ def expand_dataset_copies(entries: DataFrame, datasets: DataFrame, catalog: Data
     return tables.unionByName(ds)
 
 
-def _target_dataset_rows(entries: DataFrame, defaults: DataFrame) -> DataFrame:
+def _target_dataset_rows(entries: DataFrame, defaults: DataFrame, opts: DataFrame | None = None) -> DataFrame:
     """Entries with a target, their target dataset and normalised location option."""
-    opts = resolve_copy_options(entries, defaults).select(
-        "entry_id", "write_disposition", "detect_schema", "target_dataset_location"
-    )
+    if opts is None:
+        opts = resolve_copy_options(entries, defaults)
+    opts = opts.select("entry_id", "write_disposition", "detect_schema", "target_dataset_location")
     return (
         entries.filter(F.col("target").isNotNull())
         .select("run_id", "entry_id", "seq_no", "source", "target")
@@ -222,9 +224,8 @@ def validate_copy_list(
     entries: DataFrame, defaults: DataFrame, datasets: DataFrame, catalog: DataFrame, roots: DataFrame
 ) -> DataFrame:
     """One row per entry with every reason to reject it (sorted codes) and ``valid``."""
-    opts = resolve_copy_options(entries, defaults).select(
-        "entry_id", "write_disposition", "detect_schema", "target_dataset_location"
-    )
+    resolved = resolve_copy_options(entries, defaults)
+    opts = resolved.select("entry_id", "write_disposition", "detect_schema", "target_dataset_location")
     known = roots.select(norm_location(F.col("location")).alias("loc"), F.lit(True).alias("loc_known"))
     e = entries.select("run_id", "entry_id", "source", "target").join(opts, "entry_id")
     e = e.withColumn("loc", norm_location(F.col("target_dataset_location"))).join(known, "loc", "left")
@@ -261,7 +262,7 @@ def validate_copy_list(
     e = e.join(ds_missing, "entry_id", "left")
 
     two = (
-        _target_dataset_rows(entries, defaults)
+        _target_dataset_rows(entries, defaults, resolved)
         .join(_dataset_keys(datasets, "t").select("t_project", "t_dataset", "t_ds_exists"), ["t_project", "t_dataset"], "left")
         .filter(F.col("t_ds_exists").isNull())
         .groupBy("run_id", "target_dataset")
