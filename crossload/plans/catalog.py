@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,41 +123,45 @@ def case_collision_tables(catalog: DataFrame) -> DataFrame:
     )
 
 
+def _field_rows(field: Column, path: Column, ordinal: Column, depth: int) -> Column:
+    """Rows (as an array of structs) for one parsed field and all of its sub-fields."""
+    remaining = MAX_DEPTH - depth + 1
+    me = F.array(
+        F.struct(
+            path.alias("field_path"),
+            ordinal.cast("int").alias("ordinal"),
+            F.lit(depth).cast("int").alias("depth"),
+            field["type"].alias("warehouse_type"),
+            field["mode"].alias("mode"),
+            spark_type_expr(field, remaining).alias("spark_type"),
+        )
+    )
+    if remaining <= 1:
+        return me
+    below = F.flatten(
+        F.transform(
+            F.coalesce(field["fields"], F.array()),
+            lambda c, i: _field_rows(c, F.concat(path, F.lit("."), c["name"]), i + 1, depth + 1),
+        )
+    )
+    return F.concat(me, below)
+
+
 def detect_source_schema(catalog: DataFrame) -> DataFrame:
-    """Every field of every catalog object at any depth, with its Spark type."""
+    """Every field of every catalog object at any depth, with its Spark type.
+
+    Each schema is parsed once and all its fields, at every depth, come out
+    of one explode: a single scan of the catalog with no shuffle.
+    """
     parsed = catalog.filter(F.col("schema_json").isNotNull()).select(
         "table_uid", F.from_json("schema_json", schema_json_type()).alias("fields")
     )
-    levels = []
-    level = parsed.select(
-        "table_uid",
-        F.lit("").alias("parent"),
-        F.posexplode("fields").alias("pos", "f"),
+    rows = F.flatten(
+        F.transform(F.coalesce(F.col("fields"), F.array()), lambda f, i: _field_rows(f, f["name"], i + 1, 1))
+    )
+    return parsed.select("table_uid", F.explode(rows).alias("r")).select(
+        "table_uid", "r.field_path", "r.ordinal", "r.depth", "r.warehouse_type", "r.mode", "r.spark_type"
     )
-    for depth in range(1, MAX_DEPTH + 1):
-        path = F.when(F.col("parent") == "", F.col("f.name")).otherwise(
-            F.concat(F.col("parent"), F.lit("."), F.col("f.name"))
-        )
-        current = level.select("table_uid", path.alias("field_path"), "pos", "f")
-        levels.append(
-            current.select(
-                "table_uid",
-                "field_path",
-                (F.col("pos") + 1).cast("int").alias("ordinal"),
-                F.lit(depth).cast("int").alias("depth"),
-                F.col("f.type").alias("warehouse_type"),
-                F.col("f.mode").alias("mode"),
-                spark_type_expr(F.col("f"), MAX_DEPTH - depth + 1).alias("spark_type"),
-            )
-        )
-        if depth < MAX_DEPTH:
-            level = current.select(
-                "table_uid", F.col("field_path").alias("parent"), F.posexplode(F.col("f.fields")).alias("pos", "f")
-            )
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
 
 
 _PROBLEMS = T.ArrayType(
