@@ -87,22 +87,26 @@ def _split(df: DataFrame, col: str, prefix: str) -> DataFrame:
 
 def _dataset_keys(datasets: DataFrame, prefix: str) -> DataFrame:
     # One row per (project, dataset) even if the snapshot repeats one, so a
-    # lookup never multiplies the rows it is joined to.
-    return datasets.select(
+    # lookup never multiplies the rows it is joined to. De-duplicating before
+    # renaming keeps the plans identical, so Spark computes the lookup once
+    # however many roles it plays (source, target) and reuses its exchange.
+    keys = datasets.select("project", "dataset", "location").dropDuplicates(["project", "dataset"])
+    return keys.select(
         F.col("project").alias(f"{prefix}_project"),
         F.col("dataset").alias(f"{prefix}_dataset"),
         F.col("location").alias(f"{prefix}_ds_location"),
         F.lit(True).alias(f"{prefix}_ds_exists"),
-    ).dropDuplicates([f"{prefix}_project", f"{prefix}_dataset"])
+    )
 
 
 def _object_keys(catalog: DataFrame, prefix: str) -> DataFrame:
-    return catalog.select(
+    keys = catalog.select("project", "dataset", "table_name").dropDuplicates()
+    return keys.select(
         F.col("project").alias(f"{prefix}_project"),
         F.col("dataset").alias(f"{prefix}_dataset"),
         F.col("table_name").alias(f"{prefix}_table"),
         F.lit(True).alias(f"{prefix}_obj_exists"),
-    ).dropDuplicates([f"{prefix}_project", f"{prefix}_dataset", f"{prefix}_table"])
+    )
 
 
 def expand_dataset_copies(entries: DataFrame, datasets: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -239,12 +243,9 @@ def validate_copy_list(
     tables = catalog.filter(F.col("table_type").isin(*COPYABLE_TYPES)).select(
         F.col("project").alias("s_project"), F.col("dataset").alias("s_dataset"), "table_name"
     )
-    tgt_objects = catalog.select(
-        F.col("project").alias("t_project"),
-        F.col("dataset").alias("t_dataset"),
-        F.col("table_name"),
-        F.lit(True).alias("present"),
-    ).dropDuplicates(["t_project", "t_dataset", "table_name"])
+    tgt_objects = _object_keys(catalog, "t").select(
+        "t_project", "t_dataset", F.col("t_table").alias("table_name"), F.col("t_obj_exists").alias("present")
+    )
     ds_missing = (
         e.filter(
             ~F.col("s_is_table")
