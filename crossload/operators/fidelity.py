@@ -107,14 +107,19 @@ def verify_copy_fidelity(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def row_key(df: DataFrame) -> Column:
-    """Exact key of a whole row (see ``exact_key``)."""
-    return F.struct(*[exact_key(F.col(f"`{f.name}`"), f.dataType).alias(f"c{i}") for i, f in enumerate(df.schema.fields)])
+    """Exact key of a whole row (see ``exact_key``), columns taken in name order.
+
+    Name order makes the key independent of column order, so a copy whose
+    declared table lists the same columns differently still compares equal.
+    """
+    fields = sorted(df.schema.fields, key=lambda f: (f.name.lower(), f.name))
+    return F.struct(*[exact_key(F.col(f"`{f.name}`"), f.dataType).alias(f"c{i}") for i, f in enumerate(fields)])
 
 
 def table_fingerprint(df: DataFrame, name: str) -> DataFrame:
     """One row: table_name, n_rows and an order-insensitive content fingerprint.
 
-    Each row hashes to two independent 64-bit values that are summed as
+    Neither row order, file layout nor column order changes it. Each row hashes to two independent 64-bit values that are summed as
     decimals (no overflow), so equal multisets give equal fingerprints and
     any change gives another one except with negligible probability.
     """

@@ -115,3 +115,8 @@ def test_partition_diff(spark):
         "d": (0, 1, "target_only"),
         None: (1, 2, "changed"),
     }
+
+
+def test_fingerprint_ignores_column_order(spark, base):
+    reordered = base.select(*reversed(base.columns))
+    assert fp(reordered) == fp(base)
