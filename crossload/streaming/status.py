@@ -112,7 +112,12 @@ def status_stream(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start (or resume) keeping ``status_table`` in step with the events under ``events_path``."""
+    """Start (or resume) keeping ``status_table`` in step with the events under ``events_path``.
+
+    ``buckets`` fixes the status table's layout and must stay the same for a
+    table across restarts; the checkpoint folder holds the streaming state
+    and must be shared storage that outlives any executor.
+    """
     create_status_table(spark, status_table, buckets)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
