@@ -63,3 +63,18 @@ def test_status_stream_handles_late_and_repeated_events(spark, wh):
     by = {r[1]: r for r in got}
     assert by[10][2:6] == (2, "DONE", True, 42)
     assert by[11][3] == "RUNNING" and by[11][4] is False
+
+
+def test_replication_refuses_a_table_no_stream_made(spark, wh):
+    import pytest
+
+    from crossload.operators.write import CopyError, write_table
+
+    schema = "id bigint"
+    target = f"{wh.db('rep2', 'us')}.batch_made"
+    write_table(spark.createDataFrame([(1,)], schema), target)
+    src = f"{wh.base}/incoming2"
+    spark.createDataFrame([(2,)], schema).write.parquet(src)
+    with pytest.raises(CopyError):
+        replicate_stream(spark, src, spark.createDataFrame([], schema).schema, target, f"{wh.base}/ck2")
+    assert spark.table(target).collect() == [(1,)]
