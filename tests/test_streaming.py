@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+import pytest
 
+
+from crossload.operators.write import CopyError, write_table
 from crossload.reports.copylog import copy_run_status
 from crossload.streaming.replicate import replicate_stream
 from crossload.streaming.status import read_status, status_stream
@@ -66,10 +69,6 @@ def test_status_stream_handles_late_and_repeated_events(spark, wh):
 
 
 def test_replication_refuses_a_table_no_stream_made(spark, wh):
-    import pytest
-
-    from crossload.operators.write import CopyError, write_table
-
     schema = "id bigint"
     target = f"{wh.db('rep2', 'us')}.batch_made"
     write_table(spark.createDataFrame([(1,)], schema), target)
