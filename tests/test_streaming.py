@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 
-
 from crossload.operators.write import CopyError, write_table
 from crossload.reports.copylog import copy_run_status
 from crossload.streaming.replicate import replicate_stream
