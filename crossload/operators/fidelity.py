@@ -16,6 +16,7 @@ their shortest exact text and marks every NULL explicitly at every depth.
   counts for every column in a single pass.
 * ``partition_diff``: which partition values differ between two tables, so
   only those need copying again.
+* ``profile_diff``: two column profiles side by side, a cheap first check.
 """
 
 from __future__ import annotations
@@ -228,3 +229,36 @@ def partition_diff(source: DataFrame, target: DataFrame, by: list[str]) -> DataF
         F.coalesce(F.col("n_target"), F.lit(0)).alias("n_target"),
         status.alias("status"),
     )
+
+
+def profile_diff(source: DataFrame, target: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Column profiles of a source and its copy side by side, with a ``suspect`` flag.
+
+    Two single-pass profiles (see ``approx_column_profile``) joined on the
+    column name, one row per column: a cheap first check before an exact
+    ``verify_copy_fidelity``. A column is suspect when its row or NULL counts
+    differ, or its distinct estimates differ by more than ``tolerance``
+    (relative), or it exists on one side only.
+    """
+    s = approx_column_profile(source).select(
+        "column_name",
+        F.col("n_rows").alias("n_rows_source"),
+        F.col("n_nulls").alias("n_nulls_source"),
+        F.col("approx_distinct").alias("approx_distinct_source"),
+    )
+    t = approx_column_profile(target).select(
+        "column_name",
+        F.col("n_rows").alias("n_rows_target"),
+        F.col("n_nulls").alias("n_nulls_target"),
+        F.col("approx_distinct").alias("approx_distinct_target"),
+    )
+    j = s.join(t, "column_name", "full")
+    a, b = F.col("approx_distinct_source"), F.col("approx_distinct_target")
+    suspect = (
+        F.col("n_rows_source").isNull()
+        | F.col("n_rows_target").isNull()
+        | (F.col("n_rows_source") != F.col("n_rows_target"))
+        | (F.col("n_nulls_source") != F.col("n_nulls_target"))
+        | (F.abs(a - b) > F.lit(tolerance) * F.greatest(a, b))
+    )
+    return j.withColumn("suspect", F.coalesce(suspect, F.lit(True)))

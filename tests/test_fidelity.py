@@ -120,3 +120,12 @@ def test_partition_diff(spark):
 def test_fingerprint_ignores_column_order(spark, base):
     reordered = base.select(*reversed(base.columns))
     assert fp(reordered) == fp(base)
+
+
+def test_profile_diff_flags_changed_columns(spark, sf):
+    df = spark.read.parquet(f"{sf}/indicator_values.parquet")
+    same = {r.column_name: r.suspect for r in fidelity.profile_diff(df, df.repartition(3)).collect()}
+    assert set(same) == set(df.columns) and not any(same.values())
+    changed = df.withColumn("footnote", F.lit(None).cast("string")).drop("payload")
+    flags = {r.column_name: r.suspect for r in fidelity.profile_diff(df, changed).collect()}
+    assert flags["footnote"] and flags["payload"] and not flags["value_id"]
