@@ -84,8 +84,8 @@ def is_blank(c: Column) -> Column:
 
 
 def norm_location(c: Column) -> Column:
-    """Location names compare trimmed and lower-cased; NULL stays NULL."""
-    return F.lower(F.trim(c))
+    """Location names compare without surrounding white space and case; NULL stays NULL."""
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 def given(keys: Column, key: str) -> Column:

@@ -51,22 +51,37 @@ _TYPE_OBJECTS = {
     "timestamp": T.TimestampType(),
 }
 
-# Deepest nesting read from a catalog schema (the catalog nests to depth 3).
-MAX_DEPTH = 4
 
 
-def field_schema(depth: int = MAX_DEPTH) -> str:
-    """DDL of one JSON field with ``depth`` levels of sub-fields."""
+class UnknownType(T.AtomicType):
+    """A warehouse type without a Spark equivalent; it is only compatible with itself."""
+
+    def __init__(self, name: str):
+        self.name = name
+
+    def simpleString(self) -> str:
+        return self.name
+
+
+def field_schema(depth: int) -> str:
+    """DDL of one JSON field with ``depth`` levels of sub-fields; what lies deeper stays text."""
     base = "name STRING, type STRING, mode STRING"
     if depth <= 1:
-        return f"STRUCT<{base}>"
+        return f"STRUCT<{base}, fields: STRING>"
     return f"STRUCT<{base}, fields: ARRAY<{field_schema(depth - 1)}>>"
 
 
-def schema_json_type(depth: int = MAX_DEPTH) -> str:
+def schema_json_type(depth: int) -> str:
     return f"ARRAY<{field_schema(depth)}>"
 
 
+def goes_deeper(fields: Column, depth: int) -> Column:
+    """Whether any of the fields, parsed to ``depth`` levels, has text left unparsed."""
+    if depth <= 1:
+        return F.exists(fields, lambda f: f["fields"].rlike("[{]"))
+    return F.exists(fields, lambda f: F.coalesce(goes_deeper(f["fields"], depth - 1), F.lit(False)))
+
+
 def _scalar_expr(type_name: Column) -> Column:
     up = F.upper(type_name)
     expr = F.lit(None).cast("string")
@@ -75,7 +90,7 @@ def _scalar_expr(type_name: Column) -> Column:
     return expr
 
 
-def spark_type_expr(field: Column, depth: int = MAX_DEPTH) -> Column:
+def spark_type_expr(field: Column, depth: int) -> Column:
     """Spark type name of a parsed field, e.g. ``array<struct<a:bigint,b:string>>``."""
     up = F.upper(field["type"])
     if depth > 1:
@@ -96,21 +111,27 @@ def spark_type_expr(field: Column, depth: int = MAX_DEPTH) -> Column:
     return F.when(F.upper(field["mode"]) == "REPEATED", F.concat(F.lit("array<"), base, F.lit(">"))).otherwise(base)
 
 
-def _python_type(field: dict) -> T.DataType:
+def _python_type(field: dict, strict: bool) -> T.DataType:
     kind = (field.get("type") or "").upper()
     if kind in RECORD_TYPES:
         dt: T.DataType = T.StructType(
-            [T.StructField(f["name"], _python_type(f), True) for f in field.get("fields") or []]
+            [T.StructField(f["name"], _python_type(f, strict), True) for f in field.get("fields") or []]
         )
     elif kind in SCALAR_TYPES:
         dt = _TYPE_OBJECTS[SCALAR_TYPES[kind]]
-    else:
+    elif strict:
         raise ValueError(f"unknown warehouse type {field.get('type')!r}")
+    else:
+        dt = UnknownType(kind)
     if (field.get("mode") or "").upper() == "REPEATED":
         dt = T.ArrayType(dt, True)
     return dt
 
 
-def schema_from_json(text: str) -> T.StructType:
-    """Spark schema of a warehouse JSON schema, all nested fields included."""
-    return T.StructType([T.StructField(f["name"], _python_type(f), True) for f in json.loads(text)])
+def schema_from_json(text: str, strict: bool = True) -> T.StructType:
+    """Spark schema of a warehouse JSON schema, all nested fields included.
+
+    A type without a Spark equivalent is an error, or if not strict a type of
+    its own that schemas can be compared by.
+    """
+    return T.StructType([T.StructField(f["name"], _python_type(f, strict), True) for f in json.loads(text)])

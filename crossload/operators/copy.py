@@ -66,6 +66,7 @@ def copy_across_locations(
     detect_schema: bool = True,
     target_location: str | None = None,
     staging_id: str | None = None,
+    partition_by: list[str] | None = None,
 ) -> WriteResult:
     """Export in the source's location, move the files, load in the target's location.
 
@@ -80,7 +81,7 @@ def copy_across_locations(
     sid = staging_id or uuid.uuid4().hex
     exported = export_table(spark, source, locations.staging_uri(src_loc, "export"), sid)
     moved = transfer_files(spark, exported.path, locations.staging_uri(tgt_loc, "import"), sid)
-    result = load_table(spark, moved.path, target, mode=mode, detect_schema=detect_schema)
+    result = load_table(spark, moved.path, target, mode=mode, detect_schema=detect_schema, partition_by=partition_by)
     files.remove_path(spark, exported.path)
     files.remove_path(spark, moved.path)
     return result
@@ -105,7 +106,9 @@ def copy_checked(
 ) -> WriteResult:
     """Copy one table whose copy was already checked and whose staging is decided."""
     if staged:
-        return copy_across_locations(spark, source, target, locations=locations, mode=mode, detect_schema=detect_schema)
+        return copy_across_locations(
+            spark, source, target, locations=locations, mode=mode, detect_schema=detect_schema, partition_by=partition_by
+        )
     return write_table(
         spark.table(quote(source)),
         target,

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from crossload.operators.runner import Copy, CopyRunFailed, Outcome, run_copies
 from crossload.operators.write import write_table
 from crossload.plans import copylist as plan
-from crossload.warehouse import Locations, spark_name
+from crossload.warehouse import Locations, create_dataset, database_exists, spark_name
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -83,7 +83,7 @@ def run_copy_list(
     catalog: DataFrame,
     roots: DataFrame,
     locations: Locations,
-    composite: bool = False,
+    composite: bool | None = False,
     done_entries: set[int] | None = None,
     on_event=None,
     max_parallel: int = 4,
@@ -96,9 +96,13 @@ def run_copy_list(
     skipped_done (already done, when resuming). ``naming`` maps a warehouse
     name to the Spark name it lives under. With ``composite`` a run-time
     failure cancels the rest and ``CopyRunFailed`` is raised after the report
-    is built; it carries the report as ``report``.
+    is built; it carries the report as ``report``. ``composite=None`` takes
+    the list's own setting (true, yes or 1 in any case).
     """
     p = _Plan(run_id, entries, defaults, datasets, catalog, roots)
+    if composite is None:
+        stored = defaults.filter(F.col("run_id") == run_id).select("composite").first()
+        composite = stored is not None and (stored.composite or "").strip().lower() in ("true", "yes", "1")
     done = done_entries or set()
     out: list[tuple] = []
 
@@ -119,7 +123,13 @@ def run_copy_list(
             continue
         if e.entry_id not in p.copies:
             # A dataset without tables: nothing to copy, but a new target dataset is still made.
+            where = p.options[e.entry_id].target_dataset_location
+            if where is not None and not database_exists(spark, naming(t)):
+                create_dataset(spark, locations, naming(t), where)
             row(e, s, t, "copied", 0)
+            if on_event:
+                for state in ("SUBMITTED", "DONE"):
+                    on_event(Copy(naming(s), naming(t), key=(e.entry_id, s, t)), s, t, state, 0, None)
             continue
         o = p.options[e.entry_id]
         c = Copy(
@@ -240,13 +250,14 @@ class CopyLog:
             attempt = self._opened.setdefault(entry_id, self._attempts.get(entry_id, 0) + 1)
             event_id = self._next
             self._next += 1
-        entry = self._entries.get(entry_id, (None, None))
-        now = dt.datetime.now(dt.timezone.utc)
-        row = (
-            event_id, self.run_id, entry_id, attempt, entry[0], entry[1], state, now, now,
-            rows if state == "DONE" else None, None, error, threading.current_thread().name,
-        )
-        write_table(self.spark.createDataFrame([row], LOG_SCHEMA), self.table, mode="append")
+            # Written while the lock is held: appends to one table can fail if they meet.
+            entry = self._entries.get(entry_id, (None, None))
+            now = dt.datetime.now(dt.timezone.utc)
+            row = (
+                event_id, self.run_id, entry_id, attempt, entry[0], entry[1], state, now, now,
+                rows if state == "DONE" else None, None, error, threading.current_thread().name,
+            )
+            write_table(self.spark.createDataFrame([row], LOG_SCHEMA), self.table, mode="append")
 
 
 def resume_copy_list(

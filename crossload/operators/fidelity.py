@@ -46,7 +46,7 @@ def exact_key(col: Column, dt: T.DataType) -> Column:
     """A value that groups, joins and hashes exactly as the stored value compares.
 
     Floats become their exact text ("-0.0", "NaN"); structs, lists and maps
-    carry a NULL flag at each level, so NULL versus empty and NULL versus a
+    carry a NULL flag or their length at each level, so NULL versus empty and NULL versus a
     struct of NULLs stay apart; maps compare as sorted entry lists.
     """
     if isinstance(dt, _FLOATS):
@@ -58,7 +58,7 @@ def exact_key(col: Column, dt: T.DataType) -> Column:
         )
     if isinstance(dt, T.ArrayType):
         return F.struct(
-            col.isNull().alias("n"),
+            F.size(col).alias("n"),  # a hash of the values alone would not show where a list ends
             F.transform(col, lambda x: exact_key(x, dt.elementType)).alias("v"),
         )
     if isinstance(dt, T.MapType):
@@ -70,7 +70,7 @@ def exact_key(col: Column, dt: T.DataType) -> Column:
                 ),
             )
         )
-        return F.struct(col.isNull().alias("n"), entries.alias("v"))
+        return F.struct(F.size(col).alias("n"), entries.alias("v"))
     return F.struct(col.isNull().alias("n"), col.alias("v"))
 
 

@@ -22,6 +22,7 @@ A truncate that fails or is cancelled keeps the target's old rows
 
 from __future__ import annotations
 
+import logging
 import threading
 import uuid
 from collections.abc import Callable
@@ -35,6 +36,8 @@ from crossload.functions.specs import WRITE_MODES
 from crossload.operators.copy import copy_checked, copyable_tables, staging_needed
 from crossload.warehouse import Locations, create_dataset, database_exists
 
+logger = logging.getLogger(__name__)
+
 
 _UNSET = object()
 
@@ -183,7 +186,7 @@ def run_copies(
 
     ``on_event(copy, source_table, target_table, state, rows, error)`` is
     called with SUBMITTED before each table copy and DONE or FAILED after,
-    for a durable copy log.
+    for a durable copy log. If it fails, that is reported to Python's logging.
     """
     copies = [resolve(c, defaults) for c in copies]
     reasons = check_copies(spark, copies, locations)
@@ -212,32 +215,36 @@ def run_copies(
     stopped = threading.Event()
     sc = spark.sparkContext
 
+    def tell(*event) -> None:
+        # A log that cannot be written must not lose what was copied.
+        if on_event:
+            try:
+                on_event(*event)
+            except Exception:
+                logger.exception("copy event not logged: %s", event[1:4])
+
     def one(i: int) -> Outcome:
         c, s, t = planned[i]
         if stopped.is_set():
             return Outcome(c, s, t, "cancelled")
         if composite:
             sc.setJobGroup(group, f"copy {s} -> {t}", interruptOnCancel=True)
-        if on_event:
-            on_event(c, s, t, "SUBMITTED", None, None)
+        tell(c, s, t, "SUBMITTED", None, None)
         try:
             r = copy_checked(
                 spark, s, t, mode=c.mode, detect_schema=c.detect_schema, locations=locations, staged=staged[id(c)]
             )
         except Exception as e:  # one copy's failure is reported, never lost
             if stopped.is_set():
-                if on_event:
-                    on_event(c, s, t, "CANCELLED", None, "cancelled after another copy failed")
+                tell(c, s, t, "CANCELLED", None, "cancelled after another copy failed")
                 return Outcome(c, s, t, "cancelled", error="cancelled after another copy failed")
             if composite:
                 stopped.set()
                 sc.cancelJobGroup(group)
             msg = f"{type(e).__name__}: {e}"
-            if on_event:
-                on_event(c, s, t, "FAILED", None, msg)
+            tell(c, s, t, "FAILED", None, msg)
             return Outcome(c, s, t, "failed", error=msg)
-        if on_event:
-            on_event(c, s, t, "DONE", r.rows_written, None)
+        tell(c, s, t, "DONE", r.rows_written, None)
         return Outcome(c, s, t, "copied", r.rows_written)
 
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:

@@ -122,6 +122,12 @@ def conform(col: Column, src: T.DataType, tgt: T.DataType) -> Column:
         return F.when(col.isNull(), F.lit(None).cast(tgt)).otherwise(F.struct(*parts))
     if isinstance(src, T.ArrayType) and isinstance(tgt, T.ArrayType):
         return F.transform(col, lambda x: conform(x, src.elementType, tgt.elementType))
+    if isinstance(src, T.MapType) and isinstance(tgt, T.MapType):
+        entries = F.transform(
+            F.map_entries(col),
+            lambda e: F.struct(conform(e["key"], src.keyType, tgt.keyType), conform(e["value"], src.valueType, tgt.valueType)),
+        )
+        return F.map_from_entries(entries)
     return col.cast(tgt)
 
 

@@ -38,7 +38,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crossload.functions.specs import WRITE_MODES
 from crossload.operators.schema import conform_frame
@@ -128,27 +127,15 @@ def _rows(obs: Observation) -> int:
     return int(obs.get.get("rows", 0))
 
 
-_NESTED = (T.StructType, T.ArrayType, T.MapType)
-
-
 def cluster_for_partitions(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Lay rows out so each task writes few partition folders, whatever the skew.
 
     Without this every task writes one file per partition value it meets
-    (tasks x values small files). Range partitioning on the partition
-    columns plus a deterministic row hash lets Spark's sampling split a hot
-    value (say, one country holding a tenth of the rows) over several tasks
-    and pack rare values into one. The task count is that of the input, or
-    the cluster's default parallelism if larger, so many partition folders
-    are written in parallel even from a few input files.
+    (tasks x values small files). Spark deals the rows out by the partition
+    columns and, from the measured sizes, splits a hot value (say, one country
+    holding a tenth of the rows) over several tasks and packs rare ones into one.
     """
-    n = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
-    if n <= 1:
-        return df
-    # Top-level scalar columns only: enough to split a hot value, cheap to hash.
-    tie = [F.col(f"`{f.name}`") for f in df.schema.fields if not isinstance(f.dataType, _NESTED)]
-    keys = [F.col(f"`{c}`") for c in partition_by] + ([F.xxhash64(*tie)] if tie else [])
-    return df.repartitionByRange(n, *keys)
+    return df.hint("rebalance", *[F.col(f"`{c}`") for c in partition_by])
 
 
 def _needs_clustering(partition_by: list[str] | None, source_partitions: SourceParts) -> bool:
@@ -232,56 +219,6 @@ def _replace_via_sibling(spark: SparkSession, target: str, build) -> int:
     return rows
 
 
-def child_session(spark: SparkSession, **settings: str) -> SparkSession:
-    """A session on the same catalog with the caller's SQL settings plus ``settings``.
-
-    Settings changed on it do not leak into concurrent work of the caller.
-    """
-    child = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if key.startswith("spark.sql.") and key not in settings:
-            try:
-                child.conf.set(key, value)
-            except Exception:
-                pass  # static settings are shared already and cannot be set again
-    for key, value in settings.items():
-        child.conf.set(key, value)
-    return child
-
-
-def _same_columns(a: DataFrame, b: DataFrame) -> bool:
-    return sorted((f.name.lower(), f.dataType.simpleString()) for f in a.schema.fields) == sorted(
-        (f.name.lower(), f.dataType.simpleString()) for f in b.schema.fields
-    )
-
-
-def _overwrite_staged(
-    spark: SparkSession, df: DataFrame, target: str, location: str, source_partitions: SourceParts = None
-) -> int:
-    """Stage the conformed rows beside the table, then overwrite it from the staged files.
-
-    Used for managed partitioned tables, where a rename is unsafe (it leaves
-    partition locations behind); the files replaced are the table's own.
-    Computing the source, the step that fails in practice, happens
-    before the target is touched; the overwrite is a plain file copy, and a
-    static overwrite drops every partition the source lacks.
-    """
-    staged = f"{location.rstrip('/')}__staged_{uuid.uuid4().hex[:10]}"
-    parts = partition_columns(spark, target)
-    observed, obs = _observed(cluster_for_partitions(df, parts) if _needs_clustering(parts, source_partitions) else df)
-    observed.write.mode("errorifexists").parquet(staged)
-    rows = _rows(obs)
-    # Static mode replaces every partition, so none the source lacks survives.
-    # It is set on a child session (same catalog, own settings) so that
-    # concurrent copies in this session keep their own mode.
-    static = child_session(spark, **{"spark.sql.sources.partitionOverwriteMode": "static"})
-    static.read.schema(df.schema).parquet(staged).write.insertInto(target, overwrite=True)
-    # The caller's session caches the table's file listing; drop it.
-    spark.catalog.refreshTable(target)
-    files.remove_path(spark, staged)
-    return rows
-
-
 def write_table(
     df: DataFrame,
     target: str,
@@ -334,13 +271,10 @@ def write_table(
     if detect_schema and mode == "truncate":
         keep = [c for c in info["partition_by"] if c.lower() in {n.lower() for n in df.columns}]
         parts = partition_by if partition_by is not None else keep
-        if info["partition_by"] and parts == info["partition_by"] and _same_columns(df, spark.table(target)):
-            rows = _overwrite_staged(
-                spark, conform_frame(df, spark.table(target).schema), target, info["location"], source_partitions
-            )
-        elif info["partition_by"]:
-            # A new schema for a partitioned table, which the catalog cannot
-            # rename safely: a new table over its own folder, swapped in.
+        if info["partition_by"]:
+            # The catalog does not move partitions along with a renamed table,
+            # so the new one keeps its own folder. The old one is whole again
+            # if it gets its name back.
             rows = _replace_via_sibling(
                 spark, target, lambda new: _create_external(df, new, parts, info["location"], source_partitions)
             )
@@ -350,12 +284,18 @@ def write_table(
 
     conformed = conform_frame(df, spark.table(target).schema)
     if mode == "append":
+        if files.path_exists(spark, f"{info['location'].rstrip('/')}/_spark_metadata"):
+            raise CopyError(f"target {target} is written by a stream, whose readers would not see appended rows")
         if _needs_clustering(info["partition_by"], source_partitions):
             conformed = cluster_for_partitions(conformed, info["partition_by"])
         return WriteResult(target, mode, "appended", _insert(conformed, target))
 
     if info["partition_by"]:
-        rows = _overwrite_staged(spark, conformed, target, info["location"], source_partitions)
+        rows = _replace_via_sibling(
+            spark,
+            target,
+            lambda new: _create_external(conformed, new, info["partition_by"], info["location"], source_partitions),
+        )
     else:
 
         def build_like(new: str) -> int:

@@ -9,15 +9,13 @@ catalog object, field by field.
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crossload.functions.specs import COPYABLE_TYPES, VIEW_TYPES, norm_location, spec_dataset, spec_project, spec_table
-from crossload.functions.types import MAX_DEPTH, schema_from_json, schema_json_type, spark_type_expr
+from crossload.functions.types import goes_deeper, schema_from_json, schema_json_type, spark_type_expr
 from crossload.operators.schema import compatibility_problems
 from crossload.plans.copylist import expand_dataset_copies, plan_target_tables, resolve_copy_options
 
@@ -95,9 +93,12 @@ def copy_volume_by_route(entries: DataFrame, defaults: DataFrame, datasets: Data
         spec_dataset(F.col("target_table")).alias("td"),
     )
     c = c.join(ds.withColumnsRenamed({"project": "sp", "dataset": "sd", "loc": "source_location"}), ["sp", "sd"], "left")
-    c = c.join(ds.withColumnsRenamed({"project": "tp", "dataset": "td", "loc": "target_ds_loc"}), ["tp", "td"], "left")
+    c = c.join(ds.withColumnsRenamed({"project": "tp", "dataset": "td", "loc": "target_ds_loc"}).withColumn("exists", F.lit(True)), ["tp", "td"], "left")
     c = c.join(sizes, ["sp", "sd", "st"], "left")
-    target_location = F.coalesce(F.col("target_ds_loc"), norm_location(F.col("target_dataset_location")))
+    # An existing dataset stays where it is, even if that is not recorded.
+    target_location = F.when(F.col("exists"), F.col("target_ds_loc")).otherwise(
+        norm_location(F.col("target_dataset_location"))
+    )
     unknown = F.col("num_bytes").isNull()
     return (
         c.withColumn("target_location", target_location)
@@ -123,9 +124,9 @@ def case_collision_tables(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _field_rows(field: Column, path: Column, ordinal: Column, depth: int) -> Column:
+def _field_rows(field: Column, path: Column, ordinal: Column, depth: int, deepest: int) -> Column:
     """Rows (as an array of structs) for one parsed field and all of its sub-fields."""
-    remaining = MAX_DEPTH - depth + 1
+    remaining = deepest - depth + 1
     me = F.array(
         F.struct(
             path.alias("field_path"),
@@ -141,7 +142,7 @@ def _field_rows(field: Column, path: Column, ordinal: Column, depth: int) -> Col
     below = F.flatten(
         F.transform(
             F.coalesce(field["fields"], F.array()),
-            lambda c, i: _field_rows(c, F.concat(path, F.lit("."), c["name"]), i + 1, depth + 1),
+            lambda c, i: _field_rows(c, F.concat(path, F.lit("."), c["name"]), i + 1, depth + 1, deepest),
         )
     )
     return F.concat(me, below)
@@ -151,13 +152,15 @@ def detect_source_schema(catalog: DataFrame) -> DataFrame:
     """Every field of every catalog object at any depth, with its Spark type.
 
     Each schema is parsed once and all its fields, at every depth, come out
-    of one explode: a single scan of the catalog with no shuffle.
+    of one explode, with no shuffle. How deep the schemas nest is looked up first.
     """
-    parsed = catalog.filter(F.col("schema_json").isNotNull()).select(
-        "table_uid", F.from_json("schema_json", schema_json_type()).alias("fields")
-    )
+    schemas = catalog.filter(F.col("schema_json").isNotNull())
+    deepest, parsed = 4, None
+    while parsed is None or not parsed.filter(goes_deeper(F.col("fields"), deepest)).isEmpty():
+        deepest += 0 if parsed is None else 4
+        parsed = schemas.select("table_uid", F.from_json("schema_json", schema_json_type(deepest)).alias("fields"))
     rows = F.flatten(
-        F.transform(F.coalesce(F.col("fields"), F.array()), lambda f, i: _field_rows(f, f["name"], i + 1, 1))
+        F.transform(F.coalesce(F.col("fields"), F.array()), lambda f, i: _field_rows(f, f["name"], i + 1, 1, deepest))
     )
     return parsed.select("table_uid", F.explode(rows).alias("r")).select(
         "table_uid", "r.field_path", "r.ordinal", "r.depth", "r.warehouse_type", "r.mode", "r.spark_type"
@@ -175,11 +178,8 @@ def _schema_problems(src: pd.Series, tgt: pd.Series) -> pd.Series:
     # same rules the writer enforces.
     out = []
     for s, t in zip(src, tgt):
-        try:
-            found = compatibility_problems(schema_from_json(s), schema_from_json(t))
-            out.append([{"field_path": p.field_path, "problem": p.problem} for p in found if p.problem != "ambiguous_name"])
-        except (ValueError, KeyError, TypeError, json.JSONDecodeError):
-            out.append(None)
+        found = compatibility_problems(schema_from_json(s, strict=False), schema_from_json(t, strict=False))
+        out.append([{"field_path": p.field_path, "problem": p.problem} for p in found if p.problem != "ambiguous_name"])
     return pd.Series(out)
 
 

@@ -34,7 +34,7 @@ ds AS (SELECT project, dataset, min(lower(trim(location))) AS loc FROM datasets
 sz AS (SELECT project, dataset, table_name, min(num_rows) AS num_rows, min(num_bytes) AS num_bytes
        FROM catalog_tables GROUP BY project, dataset, table_name),
 r AS (
-  SELECT sds.loc AS source_location, coalesce(tds.loc, lower(trim(q.tdl))) AS target_location, sz.num_rows, sz.num_bytes
+  SELECT sds.loc AS source_location, CASE WHEN tds.dataset IS NOT NULL THEN tds.loc ELSE lower(trim(q.tdl)) END AS target_location, sz.num_rows, sz.num_bytes
   FROM q
   LEFT JOIN ds sds ON sds.project = q.sp AND sds.dataset = q.sd
   LEFT JOIN ds tds ON tds.project = q.tp AND tds.dataset = q.td

@@ -64,6 +64,7 @@ def load_table(
     *,
     mode: str = "truncate",
     detect_schema: bool = True,
+    partition_by: list[str] | None = None,
 ) -> WriteResult:
     """Load the staged files under ``path`` into ``target``; the files are left as they are."""
-    return write_table(read_staged(spark, path), target, mode=mode, detect_schema=detect_schema)
+    return write_table(read_staged(spark, path), target, mode=mode, detect_schema=detect_schema, partition_by=partition_by)

@@ -13,32 +13,24 @@ it (no watermark: the state is exactly one row per entry, the size of the
 status table itself), and redelivered events change nothing, in the same
 batch or after a restart.
 
-Each micro-batch emits the entries it changed (update mode), which are
-upserted into a status table partitioned by a hash bucket of ``entry_id``:
-only the touched buckets are rewritten (dynamic partition overwrite), from
-rows staged first, so a replayed batch rewrites the same values.
+Each micro-batch emits the entries it changed (update mode). They are written
+once, into the batch's own partition of the status table; a replayed batch
+replaces just that partition, and readers take each entry's latest row.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from crossload.operators.write import child_session, quote, table_info
+from crossload.operators.write import quote
 from crossload.reports.copylog import FINAL_STATES
-from crossload.sources import files
 
 STATUS_COLUMNS = ("run_id", "entry_id", "attempt", "state", "finished", "rows_written", "started_at", "ended_at")
 
 
-def bucket_of(entry_id: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(entry_id), F.lit(buckets)).cast("int")
-
-
 def status_fold(events: DataFrame) -> DataFrame:
     """Per entry: the two maxima the status is read from (a streaming aggregation)."""
     final = F.col("state").isin(*FINAL_STATES)
@@ -72,32 +64,22 @@ def status_rows(folded: DataFrame) -> DataFrame:
     )
 
 
-def create_status_table(spark: SparkSession, table: str, buckets: int) -> None:
+def create_status_table(spark: SparkSession, table: str) -> None:
     if spark.catalog.tableExists(table):
         return
     spark.sql(
         f"CREATE TABLE {quote(table)} (run_id bigint, entry_id bigint, attempt int, state string, "
-        "finished boolean, rows_written bigint, started_at timestamp, ended_at timestamp, bucket int) "
-        "USING parquet PARTITIONED BY (bucket)"
+        "finished boolean, rows_written bigint, started_at timestamp, ended_at timestamp, batch bigint) "
+        "USING parquet PARTITIONED BY (batch)"
     )
 
 
-def upsert_status(batch: DataFrame, table: str, buckets: int) -> None:
-    """Replace the rows of the batch's entries; only their buckets are rewritten."""
-    spark = batch.sparkSession
-    columns = spark.table(quote(table)).columns
-    updates = batch.withColumn("bucket", bucket_of(F.col("entry_id"), buckets))
-    touched = updates.select("bucket").distinct()
-    current = spark.table(quote(table)).join(touched, "bucket", "left_semi")
-    kept = current.join(updates.select("entry_id"), "entry_id", "left_anti")
-    merged = kept.select(*columns).unionByName(updates.select(*columns))
-    loc = table_info(spark, table)["location"]
-    staged = f"{loc.rstrip('/')}__staged_{uuid.uuid4().hex[:10]}"
-    merged.write.mode("errorifexists").parquet(staged)
-    dynamic = child_session(spark, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"})
-    dynamic.read.schema(merged.schema).parquet(staged).select(*columns).write.insertInto(table, overwrite=True)
-    spark.catalog.refreshTable(table)
-    files.remove_path(spark, staged)
+def write_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Write a batch's changed entries into its own partition, replacing what a stopped attempt left."""
+    rows = batch.select(*STATUS_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch"))
+    # The stream runs in a session of its own, so this setting reaches no other query.
+    batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    rows.write.insertInto(table, overwrite=True)
 
 
 def status_stream(
@@ -107,18 +89,16 @@ def status_stream(
     status_table: str,
     checkpoint: str,
     *,
-    buckets: int = 16,
     files_per_batch: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start (or resume) keeping ``status_table`` in step with the events under ``events_path``.
 
-    ``buckets`` fixes the status table's layout and must stay the same for a
-    table across restarts; the checkpoint folder holds the streaming state
-    and must be shared storage that outlives any executor.
+    The checkpoint folder holds the streaming state and numbers the table's
+    batches: keep both together, on shared storage that outlives any executor.
     """
-    create_status_table(spark, status_table, buckets)
+    create_status_table(spark, status_table)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -127,7 +107,7 @@ def status_stream(
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, _batch_id: upsert_status(df, status_table, buckets))
+        .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, status_table))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -137,4 +117,7 @@ def status_stream(
 
 
 def read_status(spark: SparkSession, status_table: str) -> DataFrame:
-    return spark.table(quote(status_table)).select(*STATUS_COLUMNS)
+    """The latest row of each entry."""
+    spark.catalog.refreshTable(status_table)
+    latest = F.max_by(F.struct(*STATUS_COLUMNS), "batch").alias("latest")
+    return spark.table(quote(status_table)).groupBy("entry_id").agg(latest).select("latest.*")

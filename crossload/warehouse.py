@@ -36,9 +36,9 @@ class Locations:
 
     @staticmethod
     def normalise(name: str | None) -> str | None:
-        # Spaces only, as Spark's trim(): the planning queries and the
-        # runtime checks must agree on which names are known.
-        return None if name is None else name.strip(" ").lower()
+        # The same white space as in functions.specs.norm_location: planning
+        # and running must agree on which names are known.
+        return None if name is None else name.strip(" \t\n\x0b\f\r").lower()
 
     @classmethod
     def from_frame(cls, roots: DataFrame, rewrite=None) -> Locations:

@@ -41,10 +41,10 @@ def test_fingerprint_and_profile_exchange_only_partial_results(spark, sf):
         assert count(r"Exchange SinglePartition", p) == 1
 
 
-def test_partitioned_layout_is_range_partitioned(spark, sf):
+def test_partitioned_layout_is_dealt_by_measured_size(spark, sf):
     df = spark.read.parquet(f"{sf}/indicator_values.parquet").repartition(4)
     p = plan(cluster_for_partitions(df, ["country_code"]))
-    assert count(r"rangepartitioning\(country_code", p) == 1
+    assert count(r"hashpartitioning\(country_code.*REBALANCE", p) == 1
 
 
 def test_reports_stay_in_the_jvm(spark, sf):

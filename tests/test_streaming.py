@@ -58,7 +58,7 @@ def test_status_stream_handles_late_and_repeated_events(spark, wh):
     for rows in drops:
         spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
         allrows += rows
-        status_stream(spark, src, spark.createDataFrame([], schema).schema, table, ck, buckets=4).awaitTermination()
+        status_stream(spark, src, spark.createDataFrame([], schema).schema, table, ck).awaitTermination()
     got = sorted(tuple(r) for r in read_status(spark, table).collect())
     want = sorted(tuple(r) for r in copy_run_status(spark.createDataFrame(allrows, schema)).collect())
     assert got == want
