@@ -25,7 +25,7 @@ GRAM = 64
 STEP = 1 << 23
 POSITION = np.uint64((1 << 24) - 1)
 #: Bytes of text that one shard should hold; a passage that fills more makes a larger shard.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 SPANS = "array<struct<start:int,end:int>>"
 
 
