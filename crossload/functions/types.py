@@ -108,7 +108,9 @@ def spark_type_expr(field: Column, depth: int) -> Column:
         base = F.when(up.isin(*RECORD_TYPES), inner).otherwise(_scalar_expr(field["type"]))
     else:
         base = F.when(up.isin(*RECORD_TYPES), F.lit("struct<>")).otherwise(_scalar_expr(field["type"]))
-    return F.when(F.upper(field["mode"]) == "REPEATED", F.concat(F.lit("array<"), base, F.lit(">"))).otherwise(base)
+    repeated = F.coalesce(F.upper(field["mode"]) == "REPEATED", F.lit(False))
+    # The nested part stands here once: twice would double the expression at each level.
+    return F.concat(F.when(repeated, "array<").otherwise(""), base, F.when(repeated, ">").otherwise(""))
 
 
 def _python_type(field: dict, strict: bool) -> T.DataType:
