@@ -12,6 +12,14 @@ def _with_least(pairs: DataFrame) -> DataFrame:
     return pairs.join(least, F.col("u") == F.col("of")).withColumn("m", F.least("u", "least")).drop("of", "least")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one edge down, or only edges up."""
+    down = edges.select(F.col("u").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up"))
+    up = edges.select(F.col("v").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up"))
+    roles = down.unionByName(up).groupBy("node").agg((F.sum("down") + F.max("up")).alias("n"))
+    return (roles.agg(F.max("n")).first()[0] or 0) <= 1
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (u, v); a component is named by its smallest node.
 
@@ -20,14 +28,7 @@ def components(edges: DataFrame) -> DataFrame:
     the logarithm of the longest path.
     """
     edges = checkpointed(edges.filter("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-    state = None
-    while True:
-        mark = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if mark == state:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
-                edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-            )
-        state = mark
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _with_least(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         starred = _with_least(large)
@@ -35,3 +36,6 @@ def components(edges: DataFrame) -> DataFrame:
             starred.select("u", F.col("m").alias("v"))
         )
         edges = checkpointed(small.filter("u != v").distinct())
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    )

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from crossload.llm import chats, neighbours, pages
+from crossload.llm import chats, components, neighbours, pages
 
 
 def test_neighbours_reach_the_best_matches(spark):
@@ -70,3 +70,13 @@ def test_pipeline_stages_keep_the_columns(spark, data_dir, tmp_path):
         after = spark.read.parquet(f"{tmp_path}/{k}")
         assert 0 < after.count() and (k == 4 or after.columns == docs.columns)
         docs = after
+
+
+def test_components_are_named_by_their_smallest_node(spark):
+    chain = [(k, k + 1) for k in range(10, 40)]
+    star = [(100, k) for k in range(101, 130)]
+    edges = [*chain, *star, *star[:3], (7, 7), (50, 52), (52, 51), (51, 50)]
+    found = components.components(spark.createDataFrame(edges, "u long, v long")).collect()
+    expected = {k: 10 for k in range(10, 41)} | {k: 100 for k in range(100, 130)} | {50: 50, 51: 50, 52: 50}
+    assert len(found) == len(expected) and dict(map(tuple, found)) == expected
+    assert components.components(spark.createDataFrame([], "u long, v long")).count() == 0
