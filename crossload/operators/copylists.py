@@ -8,16 +8,16 @@ and executes it with ``operators.runner``, mapping warehouse names to Spark
 names with ``warehouse.spark_name``.
 
 ``resume_copy_list`` reads earlier attempts from a copy log table, skips the
-entries already DONE, runs the rest as above and appends each attempt's
-SUBMITTED and DONE/FAILED events to the log, so a second resume finds
-everything done and writes nothing.
+entries already DONE and the single tables that an unfinished dataset copy got
+through, runs the rest as above and appends each attempt's events to the log,
+so a second resume finds everything done and writes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +85,8 @@ def run_copy_list(
     locations: Locations,
     composite: bool | None = False,
     done_entries: set[int] | None = None,
+    done_copies: Collection[tuple[int, str, str]] = (),
+    started: bool = False,
     on_event=None,
     max_parallel: int = 4,
     naming: Callable[[str], str] = spark_name,
@@ -98,6 +100,10 @@ def run_copy_list(
     failure cancels the rest and ``CopyRunFailed`` is raised after the report
     is built; it carries the report as ``report``. ``composite=None`` takes
     the list's own setting (true, yes or 1 in any case).
+
+    When resuming, ``done_copies`` names finished table copies by entry,
+    source and target, and ``started`` says that an earlier attempt got as far
+    as copying: it had made the list's new datasets, so they may exist.
     """
     p = _Plan(run_id, entries, defaults, datasets, catalog, roots)
     if composite is None:
@@ -118,7 +124,7 @@ def run_copy_list(
     copies: list[Copy] = []
     keyed: dict[tuple, tuple] = {}
     for e, s, t in p.rows():
-        if e.entry_id in done:
+        if e.entry_id in done or (e.entry_id, s, t) in done_copies:
             row(e, s, t, "skipped_done")
             continue
         if e.entry_id not in p.copies:
@@ -132,12 +138,13 @@ def run_copy_list(
                     on_event(Copy(naming(s), naming(t), key=(e.entry_id, s, t)), s, t, state, 0, None)
             continue
         o = p.options[e.entry_id]
+        made = started and database_exists(spark, naming(t).split(".")[0])
         c = Copy(
             source=naming(s),
             target=naming(t),
             mode=o.write_disposition,
             detect_schema=_detect(o.detect_schema),
-            target_location=o.target_dataset_location,
+            target_location=None if made else o.target_dataset_location,
             key=(e.entry_id, s, t),
         )
         copies.append(c)
@@ -206,16 +213,18 @@ class CopyLog:
             r.entry_id: r.a
             for r in log.filter(F.col("run_id") == run_id).groupBy("entry_id").agg(F.max("attempt").alias("a")).collect()
         }
+        # RUNNING events with a row count are table copies that a dataset copy got through.
+        tables = log.filter((F.col("run_id") == run_id) & (F.col("state") == "RUNNING") & F.col("rows_written").isNotNull())
+        self.copied = {(r.entry_id, r.source, r.target): r.rows_written for r in tables.collect()}
+        self.started = bool(self._attempts)
         self._opened: dict[int, int] = {}
-        self._expected: dict[int, int] = {}
-        self._finished: dict[int, int] = {}
-        self._rows: dict[int, int] = {}
-        self._closed: set[int] = set()
+        self._left: dict[int, int] = {}
+        self._failed: set[int] = set()
         self._lock = threading.Lock()
 
     def expect(self, counts: dict[int, int]) -> None:
         """Number of table copies of each entry; DONE is logged once all of them are."""
-        self._expected.update(counts)
+        self._left.update(counts)
 
     def done_entries(self) -> set[int]:
         log = self.spark.table(self.table)
@@ -230,32 +239,32 @@ class CopyLog:
     def __call__(self, copy: Copy, source: str, target: str, state: str, rows, error) -> None:
         # Events are per entry: SUBMITTED when its first table starts, DONE when
         # every table of it is copied, FAILED or CANCELLED at its first failure.
+        # Tables before the last are logged as RUNNING, under their own names.
         entry_id = copy.key[0]
         with self._lock:
-            if entry_id in self._closed:
-                return
+            names = self._entries.get(entry_id, (None, None))
             if state == "SUBMITTED":
                 if entry_id in self._opened:
                     return
-                self._opened[entry_id] = self._attempts.get(entry_id, 0) + 1
             elif state == "DONE":
-                self._finished[entry_id] = self._finished.get(entry_id, 0) + 1
-                self._rows[entry_id] = self._rows.get(entry_id, 0) + (rows or 0)
-                if self._finished[entry_id] < self._expected.get(entry_id, 1):
-                    return
-                rows = self._rows[entry_id]
-                self._closed.add(entry_id)
+                self.copied[copy.key] = rows or 0
+                self._left[entry_id] = self._left.get(entry_id, 1) - 1
+                if self._left[entry_id]:
+                    state, names = "RUNNING", copy.key[1:]
+                else:
+                    rows = sum(n for key, n in self.copied.items() if key[0] == entry_id)
+            elif entry_id in self._failed:
+                return
             else:
-                self._closed.add(entry_id)
+                self._failed.add(entry_id)
             attempt = self._opened.setdefault(entry_id, self._attempts.get(entry_id, 0) + 1)
             event_id = self._next
             self._next += 1
             # Written while the lock is held: appends to one table can fail if they meet.
-            entry = self._entries.get(entry_id, (None, None))
             now = dt.datetime.now(dt.timezone.utc)
             row = (
-                event_id, self.run_id, entry_id, attempt, entry[0], entry[1], state, now, now,
-                rows if state == "DONE" else None, None, error, threading.current_thread().name,
+                event_id, self.run_id, entry_id, attempt, *names, state, now, now,
+                rows, None, error, threading.current_thread().name,
             )
             write_table(self.spark.createDataFrame([row], LOG_SCHEMA), self.table, mode="append")
 
@@ -273,7 +282,7 @@ def resume_copy_list(
     locations: Locations,
     naming: Callable[[str], str] = spark_name,
 ) -> DataFrame:
-    """Redo only the entries of a run without a DONE event in the copy log."""
+    """Redo only what the copy log does not show as copied: whole entries, or the rest of a dataset's tables."""
     log = CopyLog(spark, log_table, run_id, entries)
     return run_copy_list(
         spark,
@@ -285,6 +294,8 @@ def resume_copy_list(
         roots=roots,
         locations=locations,
         done_entries=log.done_entries(),
+        done_copies=set(log.copied),
+        started=log.started,
         on_event=log,
         naming=naming,
     )

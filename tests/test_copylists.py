@@ -118,3 +118,36 @@ def test_resume_skips_done_entries_and_logs_attempts(spark, world, wh):
     again = statuses(resume_copy_list(spark, 3, log_table=log_table, **args))
     assert [s for _, _, s, _ in again] == ["skipped_done", "skipped_done"]
     assert spark.table(log_table).filter(F.col("event_id") > 100).count() == 2
+
+
+def test_resume_appends_only_the_tables_that_are_missing(spark, world, wh):
+    args, naming = world
+    more = [(4, 1, "p", "src", "b", "TABLE"), (5, 1, "p", "src", "c", "TABLE")]
+    args["catalog"] = args["catalog"].union(spark.createDataFrame(more, args["catalog"].schema))
+    args["entries"] = spark.createDataFrame([entry(1, 1, 0, "p:src", "p:dst", mode="append")], ENTRY)
+    for t in "bc":
+        write_table(spark.range(4), naming(f"p:src.{t}"))
+    write_table(spark.createDataFrame([("x",)], "other string"), naming("p:dst.b"))  # takes no ids
+    log_table = f"{wh.db('log')}.copy_events"
+    write_table(spark.createDataFrame([], LOG_SCHEMA), log_table)
+    first = statuses(resume_copy_list(spark, 1, log_table=log_table, **args))
+    assert [s for _, _, s, _ in first] == ["copied", "failed", "copied"]
+    spark.sql(f"DROP TABLE {naming('p:dst.b')}")
+    second = statuses(resume_copy_list(spark, 1, log_table=log_table, **args))
+    assert [s for _, _, s, _ in second] == ["skipped_done", "copied", "skipped_done"]
+    assert [spark.table(naming(f"p:dst.{t}")).count() for t in "abc"] == [3, 4, 4]
+    last = spark.table(log_table).orderBy(F.desc("event_id")).first()
+    assert (last.state, last.attempt, last.source, last.rows_written) == ("DONE", 2, "p:src", 11)
+    assert [s for _, _, s, _ in statuses(resume_copy_list(spark, 1, log_table=log_table, **args))] == ["skipped_done"] * 3
+
+
+def test_resume_accepts_the_dataset_that_its_run_made(spark, world, wh):
+    args, naming = world
+    args["entries"] = spark.createDataFrame([entry(1, 1, 0, "p:src.a", "p:made.a", mode="append", loc="EU")], ENTRY)
+    db = naming("p:made.a").split(".")[0]
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{wh.locations.database_uri('eu', db)}'")
+    assert [s for _, _, s, _ in statuses(run_copy_list(spark, 1, **args))] == ["rejected"]
+    log_table = f"{wh.db('log')}.copy_events"
+    begun = [(1, 1, 1, 1, "p:src.a", "p:made.a", "SUBMITTED", T0, T0, None, None, None, "w")]
+    write_table(spark.createDataFrame(begun, LOG_SCHEMA), log_table)
+    assert statuses(resume_copy_list(spark, 1, log_table=log_table, **args)) == [(1, "p:src.a", "copied", 3)]
