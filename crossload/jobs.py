@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crossload.operators import fidelity
 from crossload.plans import catalog as cat
 from crossload.plans import copylist as plan
+from crossload.plans import origins, partitions
+from crossload.reports import capacity
 from crossload.reports import copylog as log
 from crossload.sources.tables import read_table_file
 
@@ -104,6 +106,27 @@ def copy_volume_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def incremental_copy_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per truncate copy between partitioned tables: partitions to copy, to drop and to keep."""
+    return partitions.incremental_copy_plan(
+        _t(spark, tables_dir, "copy_entries"),
+        _t(spark, tables_dir, "copy_defaults"),
+        _t(spark, tables_dir, "datasets"),
+        _t(spark, tables_dir, "catalog_tables"),
+        _t(spark, tables_dir, "table_partitions"),
+    )
+
+
+def trace_data_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations that each table's data has come from through finished copies."""
+    return origins.trace_data_origins(
+        _t(spark, tables_dir, "copy_entries"),
+        _t(spark, tables_dir, "copy_events"),
+        _t(spark, tables_dir, "datasets"),
+        _t(spark, tables_dir, "catalog_tables"),
+    )
+
+
 # Catalog and locations.
 
 
@@ -132,6 +155,23 @@ def detect_source_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The copy log.
 
 
+def copy_deadline_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late runs and copies by route and hour of submission."""
+    return capacity.copy_deadline_misses(
+        _t(spark, tables_dir, "copy_entries"),
+        _t(spark, tables_dir, "copy_defaults"),
+        _t(spark, tables_dir, "copy_events"),
+        _t(spark, tables_dir, "datasets"),
+    )
+
+
+def peak_worker_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most workers that copies may occupy at one moment, per zone and day."""
+    return capacity.peak_worker_demand(
+        _t(spark, tables_dir, "copy_entries"), _t(spark, tables_dir, "copy_defaults"), _t(spark, tables_dir, "copy_events")
+    )
+
+
 def copy_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of every copy entry from the copy log."""
     return log.copy_run_status(_t(spark, tables_dir, "copy_events"))

@@ -70,13 +70,39 @@ def location_inventory(datasets: DataFrame, catalog: DataFrame, roots: DataFrame
     )
 
 
+def with_route(copies: DataFrame, datasets: DataFrame, source: str, target: str) -> DataFrame:
+    """``copies`` with the source_location and target_location of the names in two of its columns.
+
+    A target dataset that does not exist yet will lie where the column
+    target_dataset_location says. An existing one stays where it is, even if
+    that is not recorded.
+    """
+    ds = datasets.select("project", "dataset", norm_location(F.col("location")).alias("loc")).dropDuplicates(
+        ["project", "dataset"]
+    )
+    sources = ds.withColumnsRenamed({"project": "_sp", "dataset": "_sd", "loc": "source_location"})
+    targets = ds.withColumnsRenamed({"project": "_tp", "dataset": "_td", "loc": "_t_loc"}).withColumn("_exists", F.lit(True))
+    named = copies.withColumns(
+        {
+            "_sp": spec_project(F.col(source)),
+            "_sd": spec_dataset(F.col(source)),
+            "_tp": spec_project(F.col(target)),
+            "_td": spec_dataset(F.col(target)),
+        }
+    )
+    target_location = F.when(F.col("_exists"), F.col("_t_loc")).otherwise(norm_location(F.col("target_dataset_location")))
+    return (
+        named.join(sources, ["_sp", "_sd"], "left")
+        .join(targets, ["_tp", "_td"], "left")
+        .withColumn("target_location", target_location)
+        .drop("_sp", "_sd", "_tp", "_td", "_t_loc", "_exists")
+    )
+
+
 def copy_volume_by_route(entries: DataFrame, defaults: DataFrame, datasets: DataFrame, catalog: DataFrame) -> DataFrame:
     """Copies, rows and bytes that all submitted copies would move per location pair."""
     opts = resolve_copy_options(entries, defaults).select("entry_id", "target_dataset_location")
     copies = expand_dataset_copies(entries, datasets, catalog).join(opts, "entry_id")
-    ds = datasets.select("project", "dataset", norm_location(F.col("location")).alias("loc")).dropDuplicates(
-        ["project", "dataset"]
-    )
     sizes = catalog.select(
         F.col("project").alias("sp"),
         F.col("dataset").alias("sd"),
@@ -84,25 +110,17 @@ def copy_volume_by_route(entries: DataFrame, defaults: DataFrame, datasets: Data
         "num_rows",
         "num_bytes",
     ).dropDuplicates(["sp", "sd", "st"])
-    c = copies.select(
-        "target_dataset_location",
+    c = with_route(copies, datasets, "source_table", "target_table").select(
+        "source_location",
+        "target_location",
         spec_project(F.col("source_table")).alias("sp"),
         spec_dataset(F.col("source_table")).alias("sd"),
         spec_table(F.col("source_table")).alias("st"),
-        spec_project(F.col("target_table")).alias("tp"),
-        spec_dataset(F.col("target_table")).alias("td"),
     )
-    c = c.join(ds.withColumnsRenamed({"project": "sp", "dataset": "sd", "loc": "source_location"}), ["sp", "sd"], "left")
-    c = c.join(ds.withColumnsRenamed({"project": "tp", "dataset": "td", "loc": "target_ds_loc"}).withColumn("exists", F.lit(True)), ["tp", "td"], "left")
     c = c.join(sizes, ["sp", "sd", "st"], "left")
-    # An existing dataset stays where it is, even if that is not recorded.
-    target_location = F.when(F.col("exists"), F.col("target_ds_loc")).otherwise(
-        norm_location(F.col("target_dataset_location"))
-    )
     unknown = F.col("num_bytes").isNull()
     return (
-        c.withColumn("target_location", target_location)
-        .groupBy("source_location", "target_location")
+        c.groupBy("source_location", "target_location")
         .agg(
             F.count(F.lit(1)).alias("n_copies"),
             F.count_if(unknown).alias("n_unknown_size"),

@@ -18,6 +18,7 @@ TABLES = (
     "copy_defaults",
     "copy_entries",
     "copy_events",
+    "table_partitions",
     "series_definitions",
     "indicator_values",
     "region",
