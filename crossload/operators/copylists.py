@@ -73,6 +73,13 @@ def _detect(value: str | None) -> object:
     return {"true": True, "false": False}.get(low, value)
 
 
+def stored_composite(defaults: DataFrame, run_id: int) -> bool:
+    """A copy list's own composite setting: true, yes or 1 in any case, and true where it gives none."""
+    stored = defaults.filter(F.col("run_id") == run_id).select("composite").first()
+    given = (stored.composite or "").strip().lower() if stored else ""
+    return given in ("", "true", "yes", "1")
+
+
 def run_copy_list(
     spark: SparkSession,
     run_id: int,
@@ -83,7 +90,7 @@ def run_copy_list(
     catalog: DataFrame,
     roots: DataFrame,
     locations: Locations,
-    composite: bool | None = False,
+    composite: bool | None = None,
     done_entries: set[int] | None = None,
     done_copies: Collection[tuple[int, str, str]] = (),
     started: bool = False,
@@ -98,8 +105,8 @@ def run_copy_list(
     skipped_done (already done, when resuming). ``naming`` maps a warehouse
     name to the Spark name it lives under. With ``composite`` a run-time
     failure cancels the rest and ``CopyRunFailed`` is raised after the report
-    is built; it carries the report as ``report``. ``composite=None`` takes
-    the list's own setting (true, yes or 1 in any case).
+    is built; it carries the report as ``report``. Left out, ``composite`` is
+    the list's own setting.
 
     When resuming, ``done_copies`` names finished table copies by entry,
     source and target, and ``started`` says that an earlier attempt got as far
@@ -107,8 +114,7 @@ def run_copy_list(
     """
     p = _Plan(run_id, entries, defaults, datasets, catalog, roots)
     if composite is None:
-        stored = defaults.filter(F.col("run_id") == run_id).select("composite").first()
-        composite = stored is not None and (stored.composite or "").strip().lower() in ("true", "yes", "1")
+        composite = stored_composite(defaults, run_id)
     done = done_entries or set()
     out: list[tuple] = []
 
@@ -282,7 +288,10 @@ def resume_copy_list(
     locations: Locations,
     naming: Callable[[str], str] = spark_name,
 ) -> DataFrame:
-    """Redo only what the copy log does not show as copied: whole entries, or the rest of a dataset's tables."""
+    """Redo only what the copy log does not show as copied: whole entries, or the rest of a dataset's tables.
+
+    What is left runs as independent copies, whatever the list's composite setting.
+    """
     log = CopyLog(spark, log_table, run_id, entries)
     return run_copy_list(
         spark,
@@ -293,6 +302,7 @@ def resume_copy_list(
         catalog=catalog,
         roots=roots,
         locations=locations,
+        composite=False,
         done_entries=log.done_entries(),
         done_copies=set(log.copied),
         started=log.started,

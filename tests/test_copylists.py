@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crossload.operators.copylists import LOG_SCHEMA, resume_copy_list, run_copy_list
+from crossload.operators.runner import CopyRunFailed
 from crossload.operators.write import write_table
 from crossload.warehouse import spark_database, spark_name
 
@@ -151,3 +152,21 @@ def test_resume_accepts_the_dataset_that_its_run_made(spark, world, wh):
     begun = [(1, 1, 1, 1, "p:src.a", "p:made.a", "SUBMITTED", T0, T0, None, None, None, "w")]
     write_table(spark.createDataFrame(begun, LOG_SCHEMA), log_table)
     assert statuses(resume_copy_list(spark, 1, log_table=log_table, **args)) == [(1, "p:src.a", "copied", 3)]
+
+
+@pytest.mark.parametrize("setting, stops", [("TRUE", True), (None, True), ("false", False)])
+def test_list_stops_at_a_failure_as_its_own_setting_says(spark, world, setting, stops):
+    args, naming = world
+    # The target has none of the source's columns, so the append fails once it runs; replacing it works.
+    args["entries"] = spark.createDataFrame(
+        [entry(1, 1, 0, "p:src.a", "p:dst.keep", mode="append"), entry(2, 1, 1, "p:src.a", "p:dst.keep")], ENTRY
+    )
+    args["defaults"] = args["defaults"].withColumn("composite", F.lit(setting).cast("string"))
+    if stops:
+        with pytest.raises(CopyRunFailed) as failed:
+            run_copy_list(spark, 1, **args)
+        report = failed.value.report
+    else:
+        report = run_copy_list(spark, 1, **args)
+    assert [s for _, _, s, _ in statuses(report)] == ["failed", "cancelled" if stops else "copied"]
+    assert spark.table(naming("p:dst.keep")).columns == (["k"] if stops else ["id", "s"])
