@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossload.llm import bpe, compression, jaccard, mixing, repeats
-from crossload.llm.storage import shared_folder
+from crossload.sources.checkpoints import shared_folder
 
 #: Bytes of a passage that counts as repeated; about 50 short words.
 PASSAGE_BYTES = 200
