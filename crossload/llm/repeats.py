@@ -3,7 +3,9 @@
 Every string of `length` bytes is filed under its smallest n-gram, so equal strings meet in the
 same shard without all text being sorted together. Only text around n-grams that occur again
 gets that far. In each shard a suffix order, built by induction with queues on disk, brings
-equal strings next to each other.
+equal strings next to each other. Where one n-gram has too much text for a shard, such as a line
+that very many documents share, the strings around it are counted by their hashes instead, which
+any number of tasks can share.
 """
 
 from collections.abc import Iterator
@@ -24,7 +26,7 @@ GRAM = 64
 #: Window starts that are looked at together; longer texts go in steps.
 STEP = 1 << 23
 POSITION = np.uint64((1 << 24) - 1)
-#: Bytes of text that one shard should hold; a passage that fills more makes a larger shard.
+#: Bytes of text that one shard should hold. No n-gram with more text than this is sorted in a shard.
 SHARD_BYTES = 2 << 20
 SPANS = "array<struct<start:int,end:int>>"
 
@@ -41,6 +43,16 @@ def gram_hashes(text: bytes) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
+def string_hashes(text: bytes, length: int) -> np.ndarray:
+    """A hash of the `length` bytes from each position on, joined from those of n-grams that cover them."""
+    grams, starts = gram_hashes(text), len(text) - length + 1
+    joined = np.zeros(starts, dtype=np.uint64)
+    for at in (*range(0, length - GRAM, GRAM), length - GRAM):
+        joined = (joined ^ grams[at : at + starts]) * np.uint64(0x94D049BB133111EB)
+        joined ^= joined >> np.uint64(32)
+    return joined.view(np.int64)
+
+
 def stretches(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Cuts the starts of all strings of `length` bytes into runs that share their smallest n-gram.
 
@@ -139,9 +151,8 @@ def repeated_starts(pieces: list[bytes], length: int) -> np.ndarray:
     return again
 
 
-def covered(again: np.ndarray, length: int) -> list[tuple[int, int]]:
-    """Maximal runs of bytes that the strings starting at the marked places cover."""
-    starts = np.flatnonzero(again)
+def covered(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
+    """Maximal runs of bytes that the strings from these places on cover; the places are in order."""
     if not len(starts):
         return []
     gaps = np.flatnonzero(np.diff(starts) > length)
@@ -161,7 +172,7 @@ def _sort_shards(pieces: DataFrame, shards: int, length: int) -> DataFrame:
         again = repeated_starts(texts, length)
         rows, spans, at = [], [], 0
         for k, piece in enumerate(texts):
-            found = covered(again[at : at + len(piece)], length)
+            found = covered(np.flatnonzero(again[at : at + len(piece)]), length)
             at += len(piece) + 1
             if found:
                 rows.append(k)
@@ -174,20 +185,52 @@ def _sort_shards(pieces: DataFrame, shards: int, length: int) -> DataFrame:
     return pieces.repartition(shards, "gram").mapInArrow(run, f"gram long, content long, spans {SPANS}")
 
 
+def _count_strings(pieces: DataFrame, length: int) -> DataFrame:
+    """(gram, content, spans) like _sort_shards, from counts of the strings' hashes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for k in range(0, whole.num_rows, 256):
+                batch = whole.slice(k, 256)
+                hashes = [string_hashes(piece, length) for piece in batch.column(2).to_pylist()]
+                who = pa.array(np.repeat(np.arange(len(hashes)), [len(h) for h in hashes]))
+                starts = np.concatenate([np.arange(len(h), dtype=np.int32) for h in hashes])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(who), batch.column(1).take(who), pa.array(starts), pa.array(np.concatenate(hashes))],
+                    names=["gram", "content", "start", "string"],
+                )
+
+    strings = checkpointed(pieces.mapInArrow(run, "gram long, content long, start int, string long"))
+    again = checkpointed(strings.groupBy("gram", "string").agg(F.count("*").alias("n")).filter("n > 1").select("gram", "string"))
+    starts = strings.join(again, ["gram", "string"]).groupBy("gram", "content").agg(F.sort_array(F.collect_list("start")).alias("starts"))
+    spans = F.udf(lambda found: covered(np.array(found), length), SPANS)
+    return starts.select("gram", "content", spans("starts").alias("spans"))
+
+
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(id, mark, spans): the byte ranges of each (id, mark, text) that repeated strings cover, in no order."""
     found = _find_stretches(docs, length)
-    often = found.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
+    # Written before the join: Spark splits a frequent key over tasks only where no aggregate stands in between.
+    often = checkpointed(found.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram"))
     found = checkpointed(found.join(often, "gram"))
 
     place = F.struct("id", "mark", "first", "last")
     contents = found.groupBy("gram", "content").agg(F.count("*").alias("n"), F.min(place).alias("place"))
-    varied = contents.groupBy("gram").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("gram")
-    wanted = contents.join(varied, "gram").select("gram", "content", "place.*")
-    per_text = wanted.groupBy("id", "mark").agg(F.collect_list(F.struct("gram", "content", "first", "last")).alias("wanted"))
-    size = wanted.agg(F.sum(F.col("last") - F.col("first") + length)).first()[0] or 0
-    texts = docs.join(per_text, ["id", "mark"]).dropDuplicates(["id", "mark"])
-    in_part = _sort_shards(_slices(texts, length), max(1, -(-size // SHARD_BYTES)), length)
+    n_bytes = F.col("place.last") - F.col("place.first") + length
+    by_gram = contents.groupBy("gram").agg(F.count("*").alias("kinds"), F.sum(n_bytes).alias("size"))
+    varied = checkpointed(by_gram.filter("kinds > 1"))
+    sizes = varied.groupBy((F.col("size") > SHARD_BYTES).alias("large")).agg(F.sum("size").alias("size"))
+    size = {r["large"]: r["size"] for r in sizes.collect()}
+
+    def pieces(grams: DataFrame) -> DataFrame:
+        wanted = contents.join(grams.select("gram"), "gram").select("gram", "content", "place.*")
+        per_text = wanted.groupBy("id", "mark").agg(F.collect_list(F.struct("gram", "content", "first", "last")).alias("wanted"))
+        return _slices(docs.join(per_text, ["id", "mark"]).dropDuplicates(["id", "mark"]), length)
+
+    shards = max(1, -(-size.get(False, 0) // SHARD_BYTES))
+    in_part = _sort_shards(pieces(varied.filter(F.col("size") <= SHARD_BYTES)), shards, length)
+    if True in size:
+        in_part = in_part.unionByName(_count_strings(pieces(varied.filter(F.col("size") > SHARD_BYTES)), length))
 
     whole = contents.filter("n > 1").select("gram", "content", F.lit(True).alias("whole"))
     marks = whole.join(in_part, ["gram", "content"], "full")

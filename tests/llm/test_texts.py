@@ -72,6 +72,26 @@ def test_repeated_strings_are_removed_byte_for_byte(docs, none, length):
     assert repeats.remove_repeats(none, length).count() == 0
 
 
+def test_a_line_in_many_texts_fills_no_shard(spark, monkeypatch):
+    line = " ".join(WORDS[:16])
+    texts = [f"{' '.join(rng.choice(WORDS, 60))} {line} {' '.join(rng.choice(WORDS, 60))}" for _ in range(60)]
+    texts += [texts[0][50:] + " and more", texts[1] + " end"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = sorted(map(tuple, repeats.remove_repeats(rows, 200).collect()))
+    assert sum(r[3] > 0 for r in expected) == 4
+    largest, sort_shards = [], repeats._sort_shards
+
+    def watched(pieces, shards, length):
+        by_gram = pieces.groupBy("gram").agg(F.sum(F.length("piece")).alias("size"))
+        largest.append(by_gram.agg(F.max("size")).first()[0] or 0)
+        return sort_shards(pieces, shards, length)
+
+    monkeypatch.setattr(repeats, "_sort_shards", watched)
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 2000)
+    assert sorted(map(tuple, repeats.remove_repeats(rows, 200).collect())) == expected
+    assert max(largest) <= 2000
+
+
 def test_cut_texts_stay_valid_text(docs):
     rows = repeats.cut_repeats(docs, 70).select("text").collect()
     assert len(rows) == len(ROWS) and not any("�" in (r.text or "") for r in rows)
