@@ -1,21 +1,20 @@
 """Finding license statements in texts, with DataFrame functions only.
 
-Windows over a text's words, each overlapping the next, are compared with license templates by
-MinHash bands. A template that shares a band with a window is checked exactly: how many of its
-word runs stand in the window.
+Each license template is looked for in windows over a text's words, each overlapping the next
+and long enough for that template. What counts is how many of its word runs stand in the window.
+Where statements of several licenses would fit the same words, the one that explains most of
+them is reported.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 WIDTH = 5
 CONTAINED = 0.8
-#: A window at the threshold shares a band with its template with a probability above 0.999.
-BANDS = 16
-ROWS = 2
-#: Window lengths in word runs. Windows overlap by half, so one holds all of a template of half its length.
-WINDOWS = (16, 64, 256, 1024)
-
+#: Word runs from one window to the next, as a share of the template's runs and at least. A window is twice as long.
+STEP = 1.25
+LEAST_STEP = 8
 #: License statements and the opening notices of common licenses.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -64,54 +63,41 @@ def word_runs(text: Column) -> Column:
     return F.flatten(F.transform(F.array(F.coalesce(hashes, F.array().cast("array<bigint>"))), runs))
 
 
-def band_keys(run: Column) -> list[Column]:
-    """One aggregate per band: the smallest hashes of the band's rows, joined."""
-    least = [[F.min(F.xxhash64(run, F.lit(band * ROWS + row))) for row in range(ROWS)] for band in range(BANDS)]
-    return [F.xxhash64(F.lit(band), *rows) for band, rows in enumerate(least)]
-
-
 def template_runs(templates: DataFrame) -> DataFrame:
-    """(template, license, n_runs, window, run) for each different run of each (license, text)."""
-    numbered = templates.withColumn("template", F.xxhash64("license", "text"))
-    runs = numbered.withColumn("runs", F.array_distinct(word_runs(F.col("text")))).withColumn("n_runs", F.size("runs"))
-    window = F.coalesce(*[F.when(F.col("n_runs") <= w // 2, w) for w in WINDOWS], F.lit(WINDOWS[-1]))
-    return runs.select("template", "license", "n_runs", window.alias("window"), F.explode("runs").alias("run"))
+    """(template, license, n_runs, step, run) for each different run of each (license, text)."""
+    runs = templates.select("license", F.xxhash64("license", "text").alias("template"), word_runs(F.col("text")).alias("runs"))
+    step = F.greatest(F.lit(LEAST_STEP), F.ceil(F.size("runs") * STEP)).alias("step")
+    different = F.array_distinct("runs")
+    return runs.select("template", "license", F.size(different).alias("n_runs"), step, F.explode(different).alias("run"))
 
 
 def scan_licenses(df: DataFrame, templates: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, license, contained, first_run) for each license of which a text holds at least CONTAINED.
 
-    templates has license and text; a template under WIDTH words is never found. MinHash values
-    are taken over runs that occur in any template, so other text around a statement does not
-    dilute them, and text without such runs is left after one look. contained is the highest
-    share found and first_run the word at which that window starts. Texts that are NULL, empty
-    or free of statements give no rows; rows that repeat an id are taken together.
+    templates has license and text; a template under WIDTH words is never found. Other text
+    around a statement does not matter. Of licenses found in the same words, such as versions of one notice, the one with most
+    runs there counts. contained is the highest share found and first_run the word at which that
+    statement starts. Texts that are NULL, empty or free of statements give no rows; rows that
+    repeat an id are taken together.
     """
     known = template_runs(templates)
-    vocabulary = [r["run"] for r in known.select("run").distinct().collect()]  # a few hundred, from the templates alone
-    held = F.filter(
-        F.transform(word_runs(F.col(f"`{text}`")), lambda run, at: F.struct(at.alias("at"), run.alias("run"))),
-        lambda x: x["run"].isin(vocabulary),
-    )
-    hits = df.select(F.col(f"`{id_col}`").alias("id"), F.explode(held).alias("hit")).select("id", "hit.*")
-
-    sizes = F.explode(F.array(*[F.lit(w) for w in WINDOWS])).alias("window")
-    step = F.col("window") / 2
-    last = F.floor(F.col("at") / step)
-    spread = hits.select("*", sizes).withColumn("part", F.explode(F.sequence(F.greatest(last - 1, F.lit(0)), last)))
-    by_window = ["id", "window", "part"]
-    keys = F.array(*band_keys(F.col("run")))
-    windows = spread.groupBy(*by_window).agg(keys.alias("bands")).select(*by_window, F.explode("bands").alias("band"))
-    template = ["template", "license", "n_runs", "window"]
-    wanted = known.groupBy(*template).agg(keys.alias("bands")).select(*template, F.explode("bands").alias("band"))
-    met = windows.join(F.broadcast(wanted), ["window", "band"]).drop("band").distinct()
-
-    found = met.join(spread, by_window).join(F.broadcast(known.select("template", "run")), ["template", "run"])
-    share = (F.count_distinct("run") / F.col("n_runs")).alias("contained")
-    shares = found.groupBy("id", "license", "template", "n_runs", "window", "part").agg(share, F.min("at").alias("first_run"))
-    best = F.min(F.struct((-F.col("contained")).alias("c"), "first_run"))
-    kept = shares.filter(F.col("contained") >= CONTAINED).groupBy("id", "license").agg(best.alias("best"))
-    return kept.select(F.col("id").alias(id_col), "license", (-F.col("best.c")).alias("contained"), "best.first_run")
+    runs = df.select(F.col(f"`{id_col}`").alias("id"), F.posexplode(word_runs(F.col(f"`{text}`"))).alias("at", "run"))
+    hits = runs.join(F.broadcast(known), "run")
+
+    last = F.floor(F.col("at") / F.col("step"))
+    parts = F.explode(F.sequence(F.greatest(last - 1, F.lit(0)), last)).alias("part")
+    in_window = hits.select("id", "license", "template", "n_runs", "at", "run", parts)
+    window = ["id", "license", "template", "part"]
+    counts = in_window.groupBy(*window, "n_runs").agg(F.size(F.collect_set("run")).alias("n"), F.collect_set("at").alias("places"))
+    stated = counts.withColumn("contained", F.col("n") / F.col("n_runs")).filter(F.col("contained") >= CONTAINED)
+
+    placed = stated.select(*window, "contained", F.struct("n", "contained").alias("fit"), F.explode("places").alias("at"))
+    best = F.max("fit").over(Window.partitionBy("id", "at"))
+    won = F.avg((F.col("fit") == F.col("best")).cast("int")).alias("won")
+    shares = placed.withColumn("best", best).groupBy(*window, "contained").agg(won, F.min("at").alias("first_run"))
+    first = F.min(F.struct((-F.col("contained")).alias("c"), "first_run")).alias("first")
+    kept = shares.filter("won >= 0.5").groupBy("id", "license").agg(first)
+    return kept.select(F.col("id").alias(id_col), "license", (-F.col("first.c")).alias("contained"), "first.first_run")
 
 
 def license_templates(spark: SparkSession) -> DataFrame:

@@ -181,3 +181,14 @@ def test_licenses_are_found_exactly(spark):
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.license_templates(spark))
     got = {(r.doc_id, r.license) for r in found.collect()}
     assert {(k, name) for k, (name, _) in enumerate(licenses.TEMPLATES)} <= got and not {i for i, _ in got} & {90, 91, 92, 93}
+
+
+def test_neighbouring_statements_are_all_found(spark):
+    pairs = [
+        ("Licensed under the MIT License. Licensed under the Apache License, Version 2.0.", {"MIT", "Apache-2.0"}),
+        ("Released under the MIT License. Licensed under CC BY-NC 4.0.", {"MIT", "CC-BY-NC-4.0"}),
+    ]
+    rows = [(100 * p + k, "gull " * k + text) for p, (text, _) in enumerate(pairs) for k in range(32)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.license_templates(spark))
+    got = {(r.doc_id, r.license) for r in found.collect()}
+    assert got == {(100 * p + k, name) for p, (_, names) in enumerate(pairs) for k in range(32) for name in names}
