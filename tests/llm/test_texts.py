@@ -192,3 +192,11 @@ def test_neighbouring_statements_are_all_found(spark):
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.license_templates(spark))
     got = {(r.doc_id, r.license) for r in found.collect()}
     assert got == {(100 * p + k, name) for p, (_, names) in enumerate(pairs) for k in range(32) for name in names}
+
+
+def test_whole_texts_and_versions_are_told_apart(spark):
+    templates = licenses.license_templates(spark)
+    texts = [(r.license, r.text) for r in templates.collect()]
+    rows = [(k, "gull " * (97 * k) + text) for k, (_, text) in enumerate(texts)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), templates)
+    assert {(r.doc_id, r.license) for r in found.collect()} == {(k, name) for k, (name, _) in enumerate(texts)}
