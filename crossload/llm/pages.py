@@ -32,10 +32,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements, and words in an element's class, id or role, that mark what is not the article.
 ASIDE = frozenset("nav aside footer form button menu dialog".split())
 ASIDE_WORD = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|menu|nav|navigation|newsletter"
-    r"|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])",
+    r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|menu|nav|navigation|newsletter"
+    r"|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)(?:$|\s)",
     re.I,
 )
+#: Elements that hold the article, whatever they are called.
+CONTENT = frozenset("html body main article".split())
+#: An element with more than this share of a region's words is the content itself, such as a form around the whole page.
+MOST = 0.8
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Words seen in (content, elsewhere) before any page is read, so that few labelled pages suffice.
 PRIOR = {"p": (50, 5), "h1": (20, 2), "h2": (20, 5), "blockquote": (20, 2), "pre": (20, 2), "td": (10, 10)}
@@ -44,14 +48,17 @@ TRAINING_PAGES = 2000
 LABELLED = r"(?i)<(article|main)\b"
 
 
-def tokens(html: str) -> Iterator[tuple[str, str, bool, str]]:
-    """(tag, text, whether the place is set aside, the element around it) in page order.
+def tokens(html: str, asides: list[int] | None = None) -> Iterator[tuple[str, str, int, str]]:
+    """(tag, text, the innermost element set aside, the element around it) in page order.
 
-    A tag has no text, and a text no tag. `/` stands before the name of a closed element.
+    A tag has no text, and a text no tag. `/` stands before the name of a closed element. Elements
+    set aside are numbered from 1; `asides` receives for each the number of the next one around it, or 0.
     """
-    open_: list[tuple[str, bool]] = []
+    asides = [] if asides is None else asides
+    asides.append(0)
+    open_: list[tuple[str, int]] = []
     for m in TOKEN.finditer(html):
-        name, apart, around = m["tag"], bool(open_) and open_[-1][1], open_[-1][0] if open_ else "body"
+        name, apart, around = m["tag"], open_[-1][1] if open_ else 0, open_[-1][0] if open_ else "body"
         if m["text"]:
             yield "", m["text"], apart, around
         elif name:
@@ -62,14 +69,17 @@ def tokens(html: str) -> Iterator[tuple[str, str, bool, str]]:
                     del open_[at:]
                 yield "/" + name, "", apart, around
                 continue
-            named = any(ASIDE_WORD.search("".join(x)) for x in NAMED.findall(m["attrs"]))
+            named = name not in CONTENT and any(ASIDE_WORD.search("".join(x)) for x in NAMED.findall(m["attrs"]))
             if name == "p" and open_ and open_[-1][0] in ("p", "b", "i", "em", "strong", "span"):
                 while open_ and open_[-1][0] in ("p", "b", "i", "em", "strong", "span"):
                     open_.pop()  # a new paragraph ends one that was left open
-                apart = bool(open_) and open_[-1][1]
+                apart = open_[-1][1] if open_ else 0
             if name not in VOID:
-                open_.append((name + "!" * named, apart or named or name in ASIDE))
-            yield name, "", apart or named, around
+                if named or name in ASIDE:
+                    asides.append(apart)
+                    apart = len(asides) - 1
+                open_.append((name + "!" * named, apart))
+            yield name, "", apart, around
 
 
 def _place(around: str) -> str:
@@ -113,7 +123,8 @@ def learned_weights(pages: DataFrame, html: str = "html", most: int = TRAINING_P
 
 def main_text(html: str, weights: dict[str, tuple[float, float]]) -> str:
     """The blocks of the best region, with references decoded and white space made single."""
-    page = list(tokens(html))
+    asides: list[int] = []
+    page = list(tokens(html, asides))
     best, best_run, total, start = 0.0, (0, 0), 0.0, 0
     for at, (tag, text, _, around) in enumerate(page):
         if text:
@@ -124,6 +135,14 @@ def main_text(html: str, weights: dict[str, tuple[float, float]]) -> str:
             total, start = 0.0, at + 1
         elif total > best:
             best, best_run = total, (start, at + 1)
+    words = [0] * len(asides)
+    for _, text, apart, _ in page[slice(*best_run)]:
+        words[apart] += len(text.split())
+    for k in range(len(asides) - 1, 0, -1):
+        words[asides[k]] += words[k]  # an element comes after those around it
+    left_out = [False] * len(asides)
+    for k in range(1, len(asides)):
+        left_out[k] = left_out[asides[k]] or words[k] <= MOST * words[0]
     blocks, block = [], []
     for tag, text, apart, _ in page[slice(*best_run)]:
         if tag.removeprefix("/") in BLOCKS:
@@ -131,7 +150,7 @@ def main_text(html: str, weights: dict[str, tuple[float, float]]) -> str:
             block = []
         elif tag == "br":
             block.append(" ")
-        elif text and not apart:
+        elif text and not left_out[apart]:
             block.append(text)
     texts = (" ".join(unescape("".join(b)).split()) for b in [*blocks, block])
     return "\n\n".join(t for t in texts if t)

@@ -49,6 +49,20 @@ def test_article_is_taken_without_what_surrounds_it(spark):
     assert pages.extract_main_text(df.filter("false")).count() == 0
 
 
+def test_article_stays_whatever_holds_it(spark):
+    body = "".join(f"<p>Paragraph {k} has some words and ends here.</p>" for k in range(5))
+    menu = "<ul class='menu'><li><a>Home</a></li></ul>"
+    holders = [
+        f"<body class='single no-sidebar'>{menu}<article class='post comments-open'>{body}</article></body>",
+        f"<body class='sidebar'>{menu}<main class='banner'>{body}</main></body>",
+        f"<body><div class='content-with-sidebar'>{menu}<div class='has-banner'>{body}</div></div></body>",
+        f"<body><form id='page'>{menu}<div class='share'>{body}<div class='ad'>Buy it.</div></div></form></body>",
+    ]
+    found = pages.extract_main_text(spark.createDataFrame(list(enumerate(holders)), "page_id long, html string"))
+    text = "\n\n".join(f"Paragraph {k} has some words and ends here." for k in range(5))
+    assert {r.page_id: r.text for r in found.collect()} == dict.fromkeys(range(4), text)
+
+
 def test_snapshots_collapse_to_the_longest(spark):
     # Made-up turns: 1 and 2 begin 3; 5 equals 3; 4 differs in its second turn.
     turns = [("user", "hi"), ("assistant", "hello"), ("user", None)]
