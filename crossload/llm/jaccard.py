@@ -1,8 +1,8 @@
-"""Near-duplicate documents: a similarity join on word n-grams with a MinHash LSH forest.
+"""Near-duplicate documents: a similarity join on word n-grams with MinHash bands.
 
-Every document gets one MinHash signature per tree. Documents meet where the beginnings of
-their signatures agree; the beginnings are shortened until pairs at the threshold meet with the
-wanted probability. What meets is compared exactly, inside its group, so that a group gives one
+Every document gets several short MinHash signatures. Documents meet where one of these agrees;
+all have the greatest length at which pairs at the threshold still meet with the wanted
+probability. What meets is compared exactly, inside its group, so that a group gives one
 row per document and not one per pair.
 """
 
@@ -12,7 +12,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossload.llm.components import components
@@ -76,23 +76,24 @@ def prefixes(runs: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, factors: np.ndarray, width: int = WIDTH) -> DataFrame:
-    """(id, set_id, n_runs, prefixes) of each (id, text); equal sets of runs have equal set_id."""
+    """(id, row_id, set_id, n_runs, prefixes) of each (id, row_id, text); equal sets of runs have equal set_id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
             sets, counts, starts = [], [], []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 runs = shingles(text.as_py() or "", known, width)
                 sets.append(blake2b(runs.tobytes(), digest_size=16).digest())
                 counts.append(len(runs))
                 starts.append(prefixes(runs, factors))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sets, pa.binary()), pa.array(counts, pa.int64()), pa.array(starts, pa.list_(pa.int64()))],
-                names=["id", "set_id", "n_runs", "prefixes"],
+                [*batch.columns[:2], pa.array(sets, pa.binary()), pa.array(counts, pa.int64()), pa.array(starts, pa.list_(pa.int64()))],
+                names=["id", "row_id", "set_id", "n_runs", "prefixes"],
             )
 
-    return docs.select("id", "text").mapInArrow(run, "id long, set_id binary, n_runs long, prefixes array<long>")
+    kinds = "id long, row_id long, set_id binary, n_runs long, prefixes array<long>"
+    return docs.select("id", "row_id", "text").mapInArrow(run, kinds)
 
 
 def run_sets(docs: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -210,27 +211,35 @@ def _compare(members: DataFrame, threshold: float) -> DataFrame:
     return ordered.mapInArrow(run, "id long, links long, near long")
 
 
+def row_id(id_col: str, text: str) -> Column:
+    """Tells rows apart that have no id or share one; rows equal in id and text have the same."""
+    return F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text}`"))
+
+
 def near_duplicates(
     df: DataFrame, id_col: str = "doc_id", text: str = "text", threshold: float = THRESHOLD, width: int = WIDTH
 ) -> DataFrame:
-    """One row per id: class_id, the smallest id its links lead to, n_links and n_copies.
+    """One row per row: class_id, the smallest id its links lead to, n_links, n_copies, row_id and is_first.
 
     Two rows are linked if the sets of their runs of `width` words have at least this Jaccard
     similarity; n_links counts all linked rows and n_copies those with an equal set. A text of
     fewer words is one run; one without words (or NULL) has no links. Rows that repeat an id are
-    separate documents with that id. An empty table gives no rows.
+    separate documents with that id, and a NULL id is as good as any, but the last to name a class.
+    is_first marks the row that stands for its class. An empty table gives no rows.
     """
     length = prefix_length(threshold)
     factors = np.random.default_rng(11).integers(0, 1 << 63, (TREES, length), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    docs = df.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    docs = df.select(F.col(f"`{id_col}`").alias("id"), row_id(id_col, text).alias("row_id"), F.col(f"`{text}`").alias("text"))
     signed = checkpointed(signatures(docs, factors, width))
     filled = signed.filter("n_runs > 0")
-    sets = filled.groupBy("set_id", "prefixes").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_id")).alias("first")
+    sets = filled.groupBy("set_id", "prefixes").agg(first, F.count("*").alias("copies"))
+    sets = sets.withColumn("id", F.col("first.row_id"))  # from here on, a set goes by its first row
 
     begun = sets.select("id", "copies", "prefixes", F.posexplode("prefixes").alias("tree", "prefix"))
     crowded = begun.groupBy("tree", "prefix").agg(F.count("*").alias("n")).filter("n > 1")
     members = checkpointed(begun.join(crowded, ["tree", "prefix"]))
-    texts = docs.join(members.select("id").distinct(), "id", "left_semi")
+    texts = docs.select(F.col("row_id").alias("id"), "text").join(members.select("id").distinct(), "id", "left_semi")
     runs = run_sets(texts, width).dropDuplicates(["id"])
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
@@ -245,31 +254,40 @@ def near_duplicates(
     found = checkpointed(_compare(dealt.join(runs, "id"), threshold))
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    classes = components(found.select(F.col("id").alias("u"), F.col("near").alias("v")))
+    classes = components(found.select(F.col("id").alias("u"), F.col("near").alias("v"))).withColumnRenamed("node", "id")
+    heads = classes.join(sets.select("id", "first"), "id").groupBy("component").agg(F.min("first").alias("head"))
     per_set = (
-        sets.select("set_id", "id", "copies")
+        sets.select("set_id", "id", "first", "copies")
         .join(links, "id", "left")
-        .join(classes.withColumnRenamed("node", "id"), "id", "left")
+        .join(classes.join(checkpointed(heads), "component").select("id", "head"), "id", "left")
         .select(
             "set_id",
-            F.coalesce("component", "id").alias("class_id"),
+            F.coalesce("head", "first").alias("head"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             (F.col("copies") - 1).alias("n_copies"),
         )
     )
+    none = F.lit(0).cast("long")
     alone = signed.filter("n_runs = 0").select(
-        "id", F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"), F.lit(0).cast("long").alias("n_copies")
+        "id", F.col("id").alias("class_id"), none.alias("n_links"), none.alias("n_copies"), "row_id", F.lit(True).alias("is_first")
+    )
+    together = (
+        filled.select("id", "row_id", "set_id")
+        .join(per_set, "set_id")
+        .select("id", F.col("head.id").alias("class_id"), "n_links", "n_copies", "row_id", (F.col("row_id") == F.col("head.row_id")).alias("is_first"))
     )
-    together = filled.select("id", "set_id").join(per_set, "set_id").drop("set_id")
     return together.unionByName(alone).withColumnRenamed("id", id_col)
 
 
-def keep_one_per_class(df: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows whose id names their class; of rows that repeat an id, one."""
-    kept = classes.filter(F.col(id_col) == F.col("class_id")).select(id_col).distinct()
-    return df.join(kept, id_col, "left_semi").dropDuplicates([id_col])
+def keep_one_per_class(df: DataFrame, classes: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """The first row of each class; of rows that repeat its id and text, one. Texts without words all stay."""
+    kept = classes.filter("is_first").select(F.col("row_id").alias("__row")).distinct()
+    has_words = F.coalesce(F.col(f"`{text}`"), F.lit("")).rlike(r"[^ \t\n\x0B\f\r]")
+    rows = df.withColumns({"__row": row_id(id_col, text), "__alone": F.when(~has_words, F.monotonically_increasing_id())})
+    return rows.join(kept, "__row", "left_semi").dropDuplicates(["__row", "__alone"]).drop("__row", "__alone")
 
 
 def link_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class and number of links of every document."""
-    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    found = near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return found.select("doc_id", "class_id", "n_links", "n_copies")

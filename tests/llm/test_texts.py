@@ -117,6 +117,17 @@ def test_links_equal_all_pairs(docs, none, block, monkeypatch):
     assert jaccard.near_duplicates(none).count() == 0
 
 
+def test_texts_are_told_apart_without_ids(spark):
+    rows = [(None, PROSE[0]), (None, PROSE[1]), (None, PROSE[1]), (7, PROSE[2]), (7, PROSE[3]), (None, PROSE[3] + " end")]
+    rows += [(None, None), (None, ""), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = jaccard.near_duplicates(docs)
+    links = Counter((r.doc_id, r.class_id, r.n_links) for r in found.collect())
+    assert links == {(None, None, 0): 4, (None, None, 1): 2, (7, 7, 0): 1, (7, 7, 1): 1, (None, 7, 1): 1}
+    kept = Counter(map(tuple, jaccard.keep_one_per_class(docs, found).collect()))
+    assert kept == Counter([rows[0], rows[1], rows[3], rows[4], *rows[6:]])
+
+
 def test_prefixes_are_shortened_to_the_wanted_recall():
     length = jaccard.prefix_length(0.8)
     assert 1 - (1 - 0.8**length) ** jaccard.TREES >= jaccard.RECALL > 1 - (1 - 0.8 ** (length + 1)) ** jaccard.TREES
