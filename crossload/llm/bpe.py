@@ -3,6 +3,7 @@
 A long text is cut into overlapping chunks that tasks pre-tokenise independently. Where two
 neighbours agree on a pre-token boundary inside their overlap, both continue alike, so the text
 can be cut there; the pieces between such cuts are encoded in parallel and their ids joined.
+No cut follows white space, because how that is split depends on what comes after it.
 """
 
 import base64
@@ -79,7 +80,10 @@ def boundaries(chunk: str) -> np.ndarray:
 
 
 def _chunk_edges(chunks: DataFrame, chunk: int, overlap: int) -> DataFrame:
-    """Adds the boundaries in each chunk's first `overlap` characters and in those it shares with the next."""
+    """Adds the boundaries in each chunk's first `overlap` characters and in those it shares with the next.
+
+    Of the latter only those that do not follow white space.
+    """
     schema = T.StructType(
         [*chunks.schema.fields, *[T.StructField(c, T.ArrayType(T.IntegerType())) for c in ("head", "tail")]]
     )
@@ -88,9 +92,11 @@ def _chunk_edges(chunks: DataFrame, chunk: int, overlap: int) -> DataFrame:
         for batch in batches:
             heads, tails = [], []
             for t in batch.column(batch.schema.get_field_index("piece")):
-                at = boundaries(t.as_py())
+                piece = t.as_py()
+                at = boundaries(piece)
                 heads.append(at[at < overlap])
-                tails.append(at[(at >= chunk) & (at < chunk + overlap - MARGIN)] - chunk)
+                shared = at[(at >= chunk) & (at < chunk + overlap - MARGIN)]
+                tails.append(np.array([k - chunk for k in shared.tolist() if not piece[k - 1].isspace()], dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, _lists(heads, pa.int32()), _lists(tails, pa.int32())],
                 names=[*batch.schema.names, "head", "tail"],

@@ -144,6 +144,13 @@ def test_ids_equal_one_encoder_over_the_whole_text(docs, none, chunk):
     assert bpe.encode_texts(none, ranks).count() == 0
 
 
+def test_texts_are_not_cut_after_white_space(spark):
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    texts = [f"{'stone ' * 20}"[: 64 - gap - shift] + "\n" * gap + "Bar " * 60 for gap in (2, 3) for shift in range(-2, 3)]
+    rows = bpe.encode_texts(spark.createDataFrame([(t,) for t in texts], "text string"), ranks, chunk=64).collect()
+    assert {r.text: r.ids for r in rows} == {t: bpe.encoding(ranks).encode_ordinary(t) for t in texts}
+
+
 def test_word_counts_and_verdict(docs, none):
     rows = {r.doc_id: r for r in compression.compression_rules(docs).collect()}
     for i, t, *_ in ROWS:
