@@ -65,8 +65,8 @@ def measure(text: bytes, press: zstandard.ZstdCompressor) -> tuple:
     symbols = len(text) - len(text.translate(None, SYMBOLS))
     failed = n < 50 or 100 * n_repeat > 50 * n
     ratio = len(press.compress(text)) / len(text) if text else 0.0
-    starts = range(0, max(len(text) - CHUNK_BYTES // 2, 1), CHUNK_BYTES)  # a short last piece joins none
-    chunks = [text[s : s + CHUNK_BYTES] for s in starts]
+    last = max(len(text) - CHUNK_BYTES // 2, 0)  # the last chunk is at least half as long as the others, if the text is
+    chunks = [text[min(s, last) : s + CHUNK_BYTES] for s in range(0, max(len(text), 1), CHUNK_BYTES)]
     low, high = band(min(len(text), CHUNK_BYTES))
     off = sum(not low <= len(press.compress(c)) / max(len(c), 1) <= high for c in chunks) / len(chunks)
     low, high = band(len(text))

@@ -163,6 +163,14 @@ def test_word_counts_and_verdict(docs, none):
     assert compression.compression_rules(none).count() == 0
 
 
+@pytest.mark.parametrize("end", [1500, 2048])
+def test_the_end_of_a_text_is_measured(end):
+    press = compression.zstandard.ZstdCompressor(level=3)
+    prose = " ".join("".join(rng.choice(list("etaoinshrdlu"), 6)) for _ in range(600))[:4096]
+    bad_chunks = [compression.measure(t.encode(), press)[-2] for t in (prose, prose + ("ha " * 700)[:end])]
+    assert bad_chunks == [0, 0.5]
+
+
 def test_shards_are_even_and_gapless(docs, none):
     rows = shards.shuffle_to_shards(docs, ["doc_id", "text"], 4).collect()
     by_shard = Counter(r.shard for r in rows)
