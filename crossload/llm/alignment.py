@@ -23,16 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crossload.llm.segments import Ragged, Segments, flattened, sums
-from crossload.llm.token_files import load_tokenizer
+from crossload.llm.segments import Ragged, Segments, distinct, flattened, sums
+from crossload.llm.token_files import encode_segments, load_tokenizer
 from crossload.sources.checkpoints import shared_folder
 
 #: Token ends of both sides that one piece of the merging holds.
 PIECE = 1 << 15
 #: A block of texts is full with this many stretches between spaces (about five links each).
 BLOCK_SEGMENTS = 1 << 20
-#: Different stretches that a task remembers.
-REMEMBERED = 400_000
+#: Different stretches that a worker remembers (about 350 bytes each).
+REMEMBERED = 700_000
 #: Bytes that byte-level vocabularies write as the character of the same number; the others are
 #: written as the characters from 256 on, in order.
 AS_THEY_ARE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -73,7 +73,7 @@ def merge_ends(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.nda
 
 
 @lru_cache(maxsize=2)
-def _sides(spec: str, model: bytes) -> tuple:
+def load_sides(spec: str, model: bytes) -> tuple:
     """Both tokenizers, and the bytes of each of their tokens."""
     first = load_tokenizer(spec, plain_specials=True)
     others = (b for b in range(256) if b not in set(AS_THEY_ARE))
@@ -93,8 +93,11 @@ class Aligner:
     """Aligns each different stretch between spaces once. Tokens of neither side reach over a stretch's end."""
 
     def __init__(self, spec: str, model: bytes):
-        self.first, self.second, self.bytes_a, self.bytes_b = _sides(spec, model)
+        self.first, self.second, self.bytes_a, self.bytes_b = load_sides(spec, model)
         self.size_a, self.size_b = (np.fromiter(map(len, t), np.int64, len(t)) for t in (self.bytes_a, self.bytes_b))
+        self.forget()
+
+    def forget(self) -> None:
         self.segments = Segments()
         self.links = Ragged("i8")  # id of a * number of ids of b + id of b
         self.measures = np.zeros((0, 4), dtype=np.int64)  # tokens of a and b, groups, links
@@ -104,27 +107,23 @@ class Aligner:
     def number(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the texts' stretches, with a space before each text, and how many each has.
 
-        A text that either side doesn't give back byte for byte has none.
+        An empty text, or one that either side doesn't give back byte for byte, has none.
         """
         numbers, per_text = self.segments.number(texts, spaced=True)
         if fresh := self.segments.take_fresh():
             self._align(fresh)
-        damaged = sums(~self.whole[numbers], per_text) > 0
-        return numbers[~np.repeat(damaged, per_text)], np.where(damaged, 0, per_text)
+        without = sums(~self.whole[numbers], per_text) > 0
+        without |= np.fromiter((not t for t in texts), bool, len(texts))
+        return numbers[~np.repeat(without, per_text)], np.where(without, 0, per_text)
 
     def _align(self, fresh: list[str]) -> None:
-        made_a = [e.ids for e in self.first.encode_batch_fast(fresh, add_special_tokens=False)]
-        made_b = self.second.encode([s[1:] for s in fresh], num_threads=1)  # it adds the first space itself
-        whole = []
-        for k, s in enumerate(fresh):
-            data = s.encode()
-            whole.append(
-                b"".join(map(self.bytes_a.__getitem__, made_a[k])) == data
-                and b"".join(map(self.bytes_b.__getitem__, made_b[k])) == data
-            )
-            if not whole[-1]:
-                made_a[k] = made_b[k] = []
-        (a, per_a), (b, per_b) = flattened(made_a), flattened(made_b)
+        a, per_a = encode_segments(self.first, fresh)
+        made = self.second.encode([s[1:] for s in fresh], num_threads=1)  # it adds the first space, but not to ""
+        space = [self.second.piece_to_id("▁")]
+        b, per_b = flattened([ids if s != " " else space for ids, s in zip(made, fresh, strict=True)])
+        whole = self._are_whole(fresh, a, per_a, self.bytes_a) & self._are_whole(fresh, b, per_b, self.bytes_b)
+        a, b = a[np.repeat(whole, per_a)], b[np.repeat(whole, per_b)]
+        per_a, per_b = np.where(whole, per_a, 0), np.where(whole, per_b, 0)
         ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
         left, right, cuts = merge_ends(ends_a, ends_b)
         of_a, of_b = (np.repeat(np.arange(len(fresh)), per) for per in (per_a, per_b))
@@ -134,20 +133,28 @@ class Aligner:
         self.links.add((a[left] * len(self.bytes_b) + b[right])[order], n_links)
         self.measures = np.concatenate([self.measures, np.column_stack([per_a, per_b, n_groups, n_links])])
         self.whole = np.append(self.whole, whole)
-        self._write_groups(a, ends_a, b, ends_b, ends_b[cuts], n_groups)
-
-    def _write_groups(self, a, ends_a, b, ends_b, cuts, n_groups) -> None:
-        last_a = np.searchsorted(ends_a, cuts, "right").tolist()
-        last_b = np.searchsorted(ends_b, cuts, "right").tolist()
-        a, b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        texts, i, j = [], 0, 0
-        for i_end, j_end in zip(last_a, last_b, strict=True):
-            texts.append(f"{','.join(a[i:i_end])}|{','.join(b[j:j_end])}")
-            i, j = i_end, j_end
-        at = 0
-        for end in np.cumsum(n_groups).tolist():
-            self.groups.append(";".join(texts[at:end]))
-            at = end
+        group_a, group_b = (np.searchsorted(ends_b[cuts], ends) for ends in (ends_a, ends_b))
+        self._write_groups(np.append(a, b), np.append(2 * group_a, 2 * group_b + 1), np.append(of_a, of_b), per_a + per_b)
+
+    @staticmethod
+    def _are_whole(fresh: list[str], ids: np.ndarray, sizes: np.ndarray, token_bytes: list[bytes]) -> np.ndarray:
+        """Which stretches their tokens' bytes spell exactly."""
+        tokens = list(map(token_bytes.__getitem__, ids.tolist()))
+        ends = np.cumsum(sizes).tolist()
+        spelt = (b"".join(tokens[end - n : end]) for end, n in zip(ends, sizes.tolist(), strict=True))
+        return np.fromiter((s.encode() == own for s, own in zip(fresh, spelt, strict=True)), bool, len(fresh))
+
+    def _write_groups(self, ids: np.ndarray, side: np.ndarray, stretch: np.ndarray, sizes: np.ndarray) -> None:
+        """Writes each stretch's groups. `side` counts up with every group, and within it from a to b."""
+        order = np.argsort(side, kind="stable")
+        step = np.diff(side[order], append=0)
+        marks = np.where(step == 0, ",", np.where(side[order] % 2 == 0, "|", ";"))
+        marks[np.diff(stretch[order], append=-1) != 0] = ""
+        written = [""] * (2 * len(ids))
+        written[::2] = map(str, ids[order].tolist())
+        written[1::2] = marks.tolist()
+        ends = (2 * np.cumsum(sizes)).tolist()
+        self.groups += ["".join(written[end - 2 * n : end]) for end, n in zip(ends, sizes.tolist(), strict=True)]
 
     def written_groups(self, numbers: np.ndarray, per_text: np.ndarray) -> list[str]:
         """Each text's groups: ids of a and b divided by |, groups by ;."""
@@ -156,6 +163,12 @@ class Aligner:
         return [";".join(parts[end - n : end]) for end, n in zip(ends, per_text.tolist(), strict=True)]
 
 
+@lru_cache(maxsize=1)
+def cached_aligner(spec: str, model: bytes) -> Aligner:
+    """A worker's own, so that its later tasks go on with what it knows."""
+    return Aligner(spec, model)
+
+
 def align_texts(df: DataFrame, tokenizer: str, model: bytes, text: str = "text", into: str = "groups") -> DataFrame:
     """Adds the aligned groups of every whole text, such as "12,7|301;9|4,88": ids of both sides in order.
 
@@ -169,12 +182,12 @@ def align_texts(df: DataFrame, tokenizer: str, model: bytes, text: str = "text",
     source = df.select(*[F.col(f"`{c}`") for c in carried], F.col(f"`{text}`").alias("__text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(tokenizer, model)
+        aligner = cached_aligner(tokenizer, model)
         for whole in batches:
             for k in range(0, whole.num_rows, 256):
                 batch = whole.slice(k, 256)
                 if len(aligner.segments) > REMEMBERED:
-                    aligner = Aligner(tokenizer, model)
+                    aligner.forget()
                 groups = aligner.written_groups(*aligner.number([t or "" for t in batch.column(len(carried)).to_pylist()]))
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(groups, pa.string())], names=schema.names)
 
@@ -203,19 +216,21 @@ def _blocks(df: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        aligner, held, full = Aligner(tokenizer, model), [], 0
+        aligner, held, full = cached_aligner(tokenizer, model), [], 0
 
         def block() -> pa.RecordBatch:
             numbers, per_text = (np.concatenate([h[k] for h in held]) for k in (0, 1))
-            used, parts = np.unique(numbers, return_inverse=True)
+            met = np.bincount(numbers, minlength=1) > 0
+            used, parts = np.flatnonzero(met), (np.cumsum(met) - 1)[numbers]
             codes, per_part = aligner.links.read(used)
-            links, part_links = np.unique(codes, return_inverse=True)
+            links = distinct(codes)
+            part_links = np.searchsorted(links, codes)
             of_part = Ragged("i8")
             of_part.add(part_links, per_part)
             text_of = np.repeat(np.arange(len(per_text)), per_text)
-            once = np.unique(text_of * len(used) + parts)  # each stretch of a text
+            once = distinct(text_of * len(used) + parts)  # each stretch of a text
             held_links, sizes = of_part.read(once % max(len(used), 1))
-            pairs = np.unique(np.repeat(once // max(len(used), 1), sizes) * len(links) + held_links)
+            pairs = distinct(np.repeat(once // max(len(used), 1), sizes) * len(links) + held_links)
             texts = np.bincount(pairs % max(len(links), 1), minlength=len(links))
             measures = np.column_stack([sums(m, per_text) for m in aligner.measures[numbers].T]).reshape(-1)
             made = [measures, links, *(x.astype(np.int32) for x in (texts, parts, per_text, part_links, per_part))]
@@ -239,7 +254,7 @@ def _blocks(df: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
                     number, full = number + 1, 0
                     held.clear()
                     if len(aligner.segments) > REMEMBERED:
-                        aligner = Aligner(tokenizer, model)
+                        aligner.forget()
         if held:
             yield block()
 

@@ -74,6 +74,12 @@ def flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), np.int64, int(sizes.sum())), sizes
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, rising."""
+    rising = np.sort(values)
+    return rising[np.append(True, rising[1:] != rising[:-1])[: len(rising)]]
+
+
 def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sums of consecutive groups of the given sizes; an empty group gives 0."""
     total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])

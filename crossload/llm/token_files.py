@@ -33,8 +33,8 @@ BLOCK_IDS = 1 << 19
 CHECKPOINT = 128
 #: Bits of the longest code; more only if the ids outnumber the codes of this length.
 LONGEST = 16
-#: Different stretches of text whose ids a task remembers.
-REMEMBERED = 400_000
+#: Different stretches of text whose ids a worker remembers (about 200 bytes each).
+REMEMBERED = 1_000_000
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -126,27 +126,62 @@ def load_tokenizer(spec: str, plain_specials: bool = False) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=2)
+def token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """Bytes of each token of a byte-level vocabulary, which writes every byte as one character."""
+    sizes = np.zeros(tokenizer.get_vocab_size(), dtype=np.int64)
+    for token, number in tokenizer.get_vocab().items():
+        sizes[number] = len(token)
+    return sizes
+
+
+def encode_segments(tokenizer: Tokenizer, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of stretches cut from texts, one after another, and how many each has.
+
+    Most are encoded in one go and told apart by their bytes. Those that begin without a space or
+    end with white space could run into their neighbours there, so they are encoded alone.
+    """
+    apart = np.fromiter((not s.startswith(" ") or s[-1].isspace() for s in segments), bool, len(segments))
+    joined = [s for s, alone in zip(segments, apart.tolist(), strict=True) if not alone]
+    ids = np.array(tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids, dtype=np.int64)
+    ends = np.cumsum(np.fromiter((len(s.encode()) for s in joined), np.int64, len(joined)))
+    upto = np.searchsorted(np.cumsum(token_sizes(tokenizer)[ids]), ends, "right")
+    sizes = np.zeros(len(segments), dtype=np.int64)
+    sizes[~apart] = np.diff(upto, prepend=0)
+    lone = [s for s, alone in zip(segments, apart.tolist(), strict=True) if alone]
+    more, sizes[apart] = flattened([e.ids for e in tokenizer.encode_batch_fast(lone, add_special_tokens=False)])
+    out = np.empty(int(sizes.sum()), dtype=np.int64)
+    of_lone = np.repeat(apart, sizes)
+    out[of_lone], out[~of_lone] = more, ids
+    return out, sizes
+
+
 class CachedTokenizer:
     """Encodes texts as the tokenizer would, each different stretch between spaces once."""
 
     def __init__(self, spec: str):
         self.tokenizer = load_tokenizer(spec)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.segments, self.ids = Segments(), Ragged("u4")
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has."""
         if len(self.segments) > REMEMBERED:
-            self._forget()
+            self.forget()
         numbers, per_text = self.segments.number(texts)
-        made = self.tokenizer.encode_batch_fast(self.segments.take_fresh(), add_special_tokens=False)
-        self.ids.add(*flattened([e.ids for e in made]))
+        self.ids.add(*encode_segments(self.tokenizer, self.segments.take_fresh()))
         ids, sizes = self.ids.read(numbers)
         return ids, sums(sizes, per_text)
 
 
+@lru_cache(maxsize=1)
+def cached_tokenizer(spec: str) -> CachedTokenizer:
+    """A worker's own, so that its later tasks go on with what it knows."""
+    return CachedTokenizer(spec)
+
+
 def _tokenised(df: DataFrame, spec: str, end_id: int, kind: str) -> DataFrame:
     """Blocks of ids of the rows (key, text), in their order: each with its part and its start therein."""
     schema = T.StructType(
@@ -160,7 +195,7 @@ def _tokenised(df: DataFrame, spec: str, end_id: int, kind: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start, held = TaskContext.get().partitionId(), 0, []
-        tokenizer = CachedTokenizer(spec)
+        tokenizer = cached_tokenizer(spec)
 
         def block() -> pa.RecordBatch:
             ids = np.concatenate([h[0] for h in held])
