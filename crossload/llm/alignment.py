@@ -30,9 +30,9 @@ from crossload.sources.checkpoints import shared_folder
 #: Token ends of both sides that one piece of the merging holds.
 PIECE = 1 << 15
 #: A block of texts is full with this many stretches between spaces (about five links each).
-BLOCK_SEGMENTS = 1 << 20
+BLOCK_SEGMENTS = 1 << 19
 #: Different stretches that a worker remembers (about 350 bytes each).
-REMEMBERED = 700_000
+REMEMBERED = 300_000
 #: Bytes that byte-level vocabularies write as the character of the same number; the others are
 #: written as the characters from 256 on, in order.
 AS_THEY_ARE = [*range(33, 127), *range(161, 173), *range(174, 256)]
