@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from crossload.operators.publish import REPLACED
 from crossload.operators.write import CopyError, WriteResult, check_options, quote, write_table
 from crossload.sources import files
 from crossload.sources.staging import export_table, load_table, transfer_files
@@ -44,7 +45,7 @@ def copyable_tables(spark: SparkSession, database: str) -> list[str]:
     """
     tables = {r.tableName for r in spark.sql(f"SHOW TABLES IN {quote(database)}").collect() if not r.isTemporary}
     views = {r.viewName for r in spark.sql(f"SHOW VIEWS IN {quote(database)}").collect() if not r.isTemporary}
-    return sorted(tables - views)
+    return sorted(t for t in tables - views if not REPLACED.search(t))
 
 
 def _locations_differ(spark: SparkSession, locations: Locations | None, src_db: str, tgt_db: str) -> bool:

@@ -13,13 +13,11 @@ False             append      refuse                           keep schema, add
 
 Safety rules, because plain Spark writes lose data when they fail:
 
-* A truncate never overwrites in place. The new rows go into a sibling table
-  that is renamed over the target only after its write committed, so readers
-  see either all old rows or all new rows. An external target gets a new
-  external table over a fresh folder (its old files are never deleted); a
-  managed partitioned target, which cannot be renamed safely, is staged to
-  Parquet first and overwritten from the staged files, which are kept if
-  that last step fails.
+* A truncate never overwrites in place. The new rows go into a fresh folder,
+  and one change of the catalog entry shows them once they are committed
+  (``operators.publish``), so readers see either all old rows or all new rows.
+  The catalog then removes the old files if it owns them; an external
+  table's old files are never deleted.
 * Keep-schema writes match columns by name at every depth and refuse extra
   source fields and lossy casts before any file is written
   (``operators.schema``).
@@ -40,6 +38,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crossload.functions.specs import WRITE_MODES
+from crossload.operators.publish import fresh_folder, quote, replace_contents
 from crossload.operators.schema import conform_frame
 from crossload.sources import files
 
@@ -64,11 +63,6 @@ class WriteResult:
     rows_written: int
 
 
-def quote(name: str) -> str:
-    """Backtick-quote each part of ``db.table`` (or a bare ``table``)."""
-    return ".".join("`" + p.replace("`", "``") + "`" for p in name.split("."))
-
-
 def check_options(mode: str, detect_schema: object) -> None:
     if mode not in WRITE_MODES:
         raise CopyError(f"write mode must be one of {WRITE_MODES}, not {mode!r}")
@@ -160,63 +154,25 @@ def _create(df: DataFrame, name: str, partition_by: list[str] | None, source_par
     return _rows(obs)
 
 
-def _create_external(
-    df: DataFrame, name: str, partition_by: list[str] | None, beside: str, source_partitions: SourceParts
-) -> int:
-    """Create ``name`` as an external table over a fresh folder next to ``beside``."""
-    if _needs_clustering(partition_by, source_partitions):
-        df = cluster_for_partitions(df, partition_by)
-    observed, obs = _observed(df)
-    writer = observed.write.format("parquet").mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.option("path", f"{beside.rstrip('/')}__{uuid.uuid4().hex[:10]}").saveAsTable(name)
-    return _rows(obs)
-
-
-def _insert(df: DataFrame, name: str, overwrite: bool = False) -> int:
+def _insert(df: DataFrame, name: str) -> int:
     # Columns already conform to the table's order and types, so the
     # positional insert cannot pair values wrongly.
     observed, obs = _observed(df)
-    observed.write.insertInto(name, overwrite=overwrite)
+    observed.write.insertInto(name)
     return _rows(obs)
 
 
-def _sibling(name: str, tag: str) -> str:
-    db, _, table = name.rpartition(".")
-    sib = f"{table}__{tag}_{uuid.uuid4().hex[:10]}"
-    return f"{db}.{sib}" if db else sib
-
-
-def _swap_in(spark: SparkSession, new: str, target: str) -> None:
-    """Rename ``new`` over ``target``; the old table is dropped only after it succeeded."""
-    old = _sibling(target, "old")
-    spark.sql(f"ALTER TABLE {quote(target)} RENAME TO {quote(old)}")
-    try:
-        spark.sql(f"ALTER TABLE {quote(new)} RENAME TO {quote(target)}")
-    except Exception:
-        spark.sql(f"ALTER TABLE {quote(old)} RENAME TO {quote(target)}")
-        raise
-    spark.sql(f"DROP TABLE {quote(old)}")
-
-
-def _drop_quietly(spark: SparkSession, name: str) -> None:
-    try:
-        spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
-    except Exception:
-        pass
-
-
-def _replace_via_sibling(spark: SparkSession, target: str, build) -> int:
-    """Write into a fresh sibling with ``build(sibling)``, then swap it in."""
-    new = _sibling(target, "new")
+def write_files(df: DataFrame, folder: str, partition_by: list[str], source_partitions: SourceParts = None) -> int:
+    """Write ``df`` to the new folder; nothing of it stays if that fails. Returns the rows written."""
+    if _needs_clustering(partition_by, source_partitions):
+        df = cluster_for_partitions(df, partition_by)
+    observed, obs = _observed(df)
     try:
-        rows = build(new)
+        observed.write.partitionBy(*partition_by).parquet(folder)
     except Exception:
-        _drop_quietly(spark, new)
+        files.remove_path(df.sparkSession, folder)
         raise
-    _swap_in(spark, new, target)
-    return rows
+    return _rows(obs)
 
 
 def write_table(
@@ -252,55 +208,21 @@ def write_table(
     if info["type"] == "VIEW":
         raise CopyError(f"target {target} is a view")
 
-    if mode == "truncate" and info["type"] == "EXTERNAL":
-        # The catalog does not own an external table's files, so they are
-        # never deleted: the rows go to a new external table over a fresh
-        # folder beside the old one, swapped in once its files are committed.
+    if mode == "truncate":
+        parts = info["partition_by"]
         if detect_schema:
-            keep = [c for c in info["partition_by"] if c.lower() in {n.lower() for n in df.columns}]
-            parts = partition_by if partition_by is not None else keep
-            rows_df = df
-        else:
-            parts = info["partition_by"]
-            rows_df = conform_frame(df, spark.table(target).schema)
-        rows = _replace_via_sibling(
-            spark, target, lambda new: _create_external(rows_df, new, parts, info["location"], source_partitions)
-        )
-        return WriteResult(target, mode, "replaced", rows)
-
-    if detect_schema and mode == "truncate":
-        keep = [c for c in info["partition_by"] if c.lower() in {n.lower() for n in df.columns}]
-        parts = partition_by if partition_by is not None else keep
-        if info["partition_by"]:
-            # The catalog does not move partitions along with a renamed table,
-            # so the new one keeps its own folder. The old one is whole again
-            # if it gets its name back.
-            rows = _replace_via_sibling(
-                spark, target, lambda new: _create_external(df, new, parts, info["location"], source_partitions)
-            )
+            names = {c.lower(): c for c in df.columns}
+            parts = [names[c.lower()] for c in parts if c.lower() in names] if partition_by is None else partition_by
         else:
-            rows = _replace_via_sibling(spark, target, lambda new: _create(df, new, parts, source_partitions))
+            df = conform_frame(df, spark.table(quote(target)).schema)
+        folder = fresh_folder(info["location"], target)
+        rows = write_files(df, folder, parts, source_partitions)
+        replace_contents(spark, target, folder, df.schema, parts)
         return WriteResult(target, mode, "replaced", rows)
 
-    conformed = conform_frame(df, spark.table(target).schema)
-    if mode == "append":
-        if files.path_exists(spark, f"{info['location'].rstrip('/')}/_spark_metadata"):
-            raise CopyError(f"target {target} is written by a stream, whose readers would not see appended rows")
-        if _needs_clustering(info["partition_by"], source_partitions):
-            conformed = cluster_for_partitions(conformed, info["partition_by"])
-        return WriteResult(target, mode, "appended", _insert(conformed, target))
-
-    if info["partition_by"]:
-        rows = _replace_via_sibling(
-            spark,
-            target,
-            lambda new: _create_external(conformed, new, info["partition_by"], info["location"], source_partitions),
-        )
-    else:
-
-        def build_like(new: str) -> int:
-            spark.sql(f"CREATE TABLE {quote(new)} LIKE {quote(target)}")
-            return _insert(conformed, new)
-
-        rows = _replace_via_sibling(spark, target, build_like)
-    return WriteResult(target, mode, "replaced", rows)
+    conformed = conform_frame(df, spark.table(quote(target)).schema)
+    if files.path_exists(spark, f"{info['location'].rstrip('/')}/_spark_metadata"):
+        raise CopyError(f"target {target} is written by a stream, whose readers would not see appended rows")
+    if _needs_clustering(info["partition_by"], source_partitions):
+        conformed = cluster_for_partitions(conformed, info["partition_by"])
+    return WriteResult(target, mode, "appended", _insert(conformed, target))
