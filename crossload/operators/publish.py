@@ -55,30 +55,43 @@ class CatalogEntry:
         names = [record.productElementName(i) for i in range(record.productArity())]
         return record.copy(*[fields.get(name, record.productElement(i)) for i, name in enumerate(names)])
 
-    def point_to(self, folder: str, schema: StructType, partition_by: list[str]) -> None:
-        """Shows the Parquet files under ``folder`` instead of the present ones, from one moment to the next."""
+    def _schema(self, schema: StructType, partition_by: list[str]):
         data = [f for f in schema.fields if f.name not in partition_by]
         ordered = StructType([*data, *[schema[c] for c in partition_by]])
-        new_schema = self.jvm.org.apache.spark.sql.types.DataType.fromJson(ordered.json()).asNullable()
+        return self.jvm.org.apache.spark.sql.types.DataType.fromJson(ordered.json()).asNullable()
+
+    def _alter(self, changed) -> None:
+        self.catalog.alterTable(changed)
+        shown = self.catalog.getTableMetadata(self.table.identifier())
+        if not shown.schema().equals(changed.schema()):  # a Hive metastore changes the schema in a step of its own
+            db, table = self.table.identifier().database().get(), self.table.identifier().table()
+            self.catalog.externalCatalog().alterTableSchema(db, table, changed.schema())
+        self.spark.catalog.refreshTable(quote(self.name))
+
+    def restore(self) -> None:
+        """Puts the entry back as it was when read."""
+        self._alter(self.table)
+
+    def change_schema(self, schema: StructType, partition_by: list[str]) -> None:
+        """Reads the present files under another schema; fields they lack are NULL."""
+        self._alter(self._with(self.table, schema=self._schema(schema, partition_by), stats=self._some(None)))
+
+    def point_to(self, folder: str, schema: StructType, partition_by: list[str]) -> None:
+        """Shows the Parquet files under ``folder`` instead of the present ones, from one moment to the next."""
         is_parquet = self.table.provider().toString().lower() == "some(parquet)"
         storage = self.table.storage() if is_parquet else self.jvm.org.apache.spark.sql.catalyst.catalog.CatalogStorageFormat.empty()
         uri = self.jvm.org.apache.hadoop.fs.Path(folder).toUri()
         changed = self._with(
             self.table,
             storage=self._with(storage, locationUri=self._some(uri)),
-            schema=new_schema,
+            schema=self._schema(schema, partition_by),
             provider=self._some("parquet"),
             partitionColumnNames=self._seq(partition_by),
             bucketSpec=self._some(None),
             stats=self._some(None),
             tracksPartitionsInCatalog=False,
         )
-        self.catalog.alterTable(changed)
-        shown = self.catalog.getTableMetadata(self.table.identifier())
-        if not shown.schema().equals(new_schema):  # a Hive metastore changes the schema in a step of its own
-            db = self.table.identifier().database().get()
-            self.catalog.externalCatalog().alterTableSchema(db, self.table.identifier().table(), new_schema)
-        self.spark.catalog.refreshTable(quote(self.name))
+        self._alter(changed)
 
     def record_partitions(self) -> None:
         """Records the partitions found under the table's folder in the catalog, in place of any recorded before."""

@@ -143,3 +143,43 @@ def conform_frame(df: DataFrame, target: T.StructType) -> DataFrame:
         else:
             cols.append(conform(F.col(f"`{m.name}`"), m.dataType, f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+def common_type(tgt: T.DataType, src: T.DataType, path: str = "") -> T.DataType:
+    """The type that holds every value of both: ``tgt`` with ``src``'s further fields after its own.
+
+    Fields match by name at every depth, ignoring case, and take the wider of their two types.
+    Raises ``SchemaMismatch`` where neither type holds the other's values.
+    """
+    if isinstance(tgt, T.StructType) and isinstance(src, T.StructType):
+        if problems := [p for p in compatibility_problems(src, src, path) if p.problem == "ambiguous_name"]:
+            raise SchemaMismatch(problems)
+        sources = _by_lower_name(src.fields)
+        fields = []
+        for f in tgt.fields:
+            m = sources.pop(f.name.lower(), None)
+            kind = common_type(f.dataType, m.dataType, f"{path}.{f.name}" if path else f.name) if m else f.dataType
+            fields.append(T.StructField(f.name, kind, f.nullable, f.metadata))
+        return T.StructType([*fields, *sources.values()])
+    if isinstance(tgt, T.ArrayType) and isinstance(src, T.ArrayType):
+        return T.ArrayType(common_type(tgt.elementType, src.elementType, path))
+    if isinstance(tgt, T.MapType) and isinstance(src, T.MapType):
+        return T.MapType(common_type(tgt.keyType, src.keyType, path), common_type(tgt.valueType, src.valueType, path))
+    nested = (T.StructType, T.ArrayType, T.MapType)
+    if not isinstance(tgt, nested) and not isinstance(src, nested):
+        for narrow, wide in ((src, tgt), (tgt, src)):
+            if is_lossless(narrow, wide):
+                return wide
+    raise SchemaMismatch([Problem(path, "lossy_type")])
+
+
+def field_paths(kind: T.DataType, path: str = "") -> list[str]:
+    """Every field at every depth, such as ``notes.text``, in schema order."""
+    if isinstance(kind, T.StructType):
+        named = [(f"{path}.{f.name}" if path else f.name, f.dataType) for f in kind.fields]
+        return [p for name, inner in named for p in (name, *field_paths(inner, name))]
+    if isinstance(kind, T.ArrayType):
+        return field_paths(kind.elementType, path)
+    if isinstance(kind, T.MapType):
+        return field_paths(kind.keyType, path) + field_paths(kind.valueType, path)
+    return []
