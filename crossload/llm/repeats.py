@@ -329,7 +329,11 @@ def cut_repeats(df: DataFrame, length: int = LENGTH, id_col: str = "doc_id", tex
 
 
 def dedupe_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What repeated passages take from every document, with a digest of the bytes that are left."""
+    """What repeated passages take from every document, and the text that is left with a digest of its bytes.
+
+    A character of which only some bytes are left shows as a replacement character in the text.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     left = remove_repeats(docs, carry=["doc_id"])
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    rest = F.make_valid_utf8(F.col("kept").cast("string"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), rest.alias("text"))
