@@ -30,9 +30,9 @@ from crossload.sources.checkpoints import shared_folder
 #: Token ends of both sides that one piece of the merging holds.
 PIECE = 1 << 15
 #: A block of texts is full with this many stretches between spaces (about five links each).
-BLOCK_SEGMENTS = 1 << 19
+BLOCK_SEGMENTS = 1 << 18
 #: Different stretches that a worker remembers (about 350 bytes each).
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Bytes that byte-level vocabularies write as the character of the same number; the others are
 #: written as the characters from 256 on, in order.
 AS_THEY_ARE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -194,6 +194,16 @@ def align_texts(df: DataFrame, tokenizer: str, model: bytes, text: str = "text",
     return source.mapInArrow(run, schema)
 
 
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Numbers from 0 on in as few bytes each as the largest needs; the first byte tells how many."""
+    kind = np.min_scalar_type(int(values.max(initial=0)))
+    return bytes([kind.itemsize]) + values.astype(kind).tobytes()
+
+
+def unpack_numbers(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
+
+
 def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
@@ -204,13 +214,14 @@ def _blocks(df: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
     A block's `links` are its different ones, each with the number of its `texts` that hold it. The
     other lists tell which stretches each text has and which links each stretch has.
     """
-    lists = ["measures", "links", "texts", "parts", "per_text", "part_links", "per_part"]
+    lists, packed = ["measures", "links", "texts"], ["parts", "per_text", "part_links", "per_part"]
     schema = T.StructType(
         [
             T.StructField("block", T.LongType()),
             T.StructField("keys", T.ArrayType(df.schema["key"].dataType)),
             T.StructField("digests", T.ArrayType(T.StringType())),
-            *[T.StructField(c, T.ArrayType(T.LongType() if c in lists[:2] else T.IntegerType())) for c in lists],
+            *[T.StructField(c, T.ArrayType(T.LongType())) for c in lists],
+            *[T.StructField(c, T.BinaryType()) for c in packed],
         ]
     )
 
@@ -233,12 +244,12 @@ def _blocks(df: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
             pairs = distinct(np.repeat(once // max(len(used), 1), sizes) * len(links) + held_links)
             texts = np.bincount(pairs % max(len(links), 1), minlength=len(links))
             measures = np.column_stack([sums(m, per_text) for m in aligner.measures[numbers].T]).reshape(-1)
-            made = [measures, links, *(x.astype(np.int32) for x in (texts, parts, per_text, part_links, per_part))]
             columns = [
                 pa.array([number], pa.int64()),
                 _one_list(pa.concat_arrays([h[3] for h in held])),
                 _one_list(pa.array([d for h in held for d in h[2]], pa.string())),
-                *[_one_list(pa.array(x)) for x in made],
+                *[_one_list(pa.array(x)) for x in (measures, links, texts)],
+                *[pa.array([pack_numbers(x)], pa.binary()) for x in (parts, per_text, part_links, per_part)],
             ]
             return pa.RecordBatch.from_arrays(columns, names=schema.names)
 
@@ -257,6 +268,7 @@ def _blocks(df: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
                         aligner.forget()
         if held:
             yield block()
+        aligner.forget()  # later stages need the memory
 
     return df.mapInArrow(run, schema)
 
@@ -296,10 +308,9 @@ def rate_alignments(df: DataFrame, tokenizer: str, model: bytes, key: str = "doc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                block = {c: batch.column(c)[k].values for c in batch.schema.names if c != "block"}
-                answer = block.pop("counts")
-                keys, digests = block.pop("keys"), block.pop("digests")
-                own = {c: v.to_numpy() for c, v in block.items()}
+                keys, digests, measures, answer = (batch.column(c)[k].values for c in ("keys", "digests", "measures", "counts"))
+                packed = ("parts", "per_text", "part_links", "per_part")
+                own = {c: unpack_numbers(batch.column(c)[k].as_py()) for c in packed}
                 count = np.zeros((2, len(answer) if answer is not None else 0), dtype=np.int64)
                 if answer is not None:
                     at = answer.field("at").to_numpy()
@@ -307,7 +318,7 @@ def rate_alignments(df: DataFrame, tokenizer: str, model: bytes, key: str = "doc
                     count[1, at] = answer.field("count").to_numpy()
                 of_parts = [sums(c[own["part_links"]], own["per_part"]) for c in count]
                 rated = [sums(p[own["parts"]], own["per_text"]) for p in of_parts]
-                columns = [*own["measures"].reshape(-1, 4).T, *rated]
+                columns = [*measures.to_numpy().reshape(-1, 4).T, *rated]
                 yield pa.RecordBatch.from_arrays([keys, *map(pa.array, columns), digests], names=schema.names)
 
     told = blocks.drop("links", "texts").join(counts, "block", "left")
