@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from crossload.sources import files
 
-#: Entries under which replaced files wait to be dropped; no copy takes them for tables.
-REPLACED = re.compile(r"__replaced_[0-9a-f]{10}$")
+#: Entries under which replaced files wait to be dropped, and new ones to be shown; no copy takes them for tables.
+REPLACED = re.compile(r"__(replaced|pending)_[0-9a-f]{10}$")
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -29,6 +29,11 @@ def quote(name: str) -> str:
     return ".".join("`" + p.replace("`", "``") + "`" for p in name.split("."))
 
 
+def sql_text(value: object) -> str:
+    """Spells a value as an SQL string."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class CatalogEntry:
     """A table's entry in Spark's session catalog, which SQL can change only piece by piece."""
 
@@ -93,22 +98,48 @@ class CatalogEntry:
         )
         self._alter(changed)
 
+    def _partitions(self) -> list:
+        known = self.catalog.listPartitions(self.table.identifier(), self._some(None))
+        return [known.apply(i) for i in range(known.size())]
+
+    def partition_places(self, partition_by: list[str]) -> dict[str, str]:
+        """For each recorded partition its SQL spec, as ``partition_spec`` gives it, and its folder."""
+        found = {}
+        for p in self._partitions():
+            values = {c: p.spec().apply(c) for c in partition_by}
+            spec = partition_spec({c: None if v == NULL_PARTITION else v for c, v in values.items()})
+            found[spec] = self.jvm.org.apache.hadoop.fs.Path(p.location()).toString()
+        return found
+
     def record_partitions(self) -> None:
         """Records the partitions found under the table's folder in the catalog, in place of any recorded before."""
-        known = self.catalog.listPartitions(self.table.identifier(), self._some(None))
-        specs = self._seq([known.apply(i).spec() for i in range(known.size())])
+        specs = self._seq([p.spec() for p in self._partitions()])
         self.catalog.dropPartitions(self.table.identifier(), specs, True, False, True)  # keeps all files
         self.spark.sql(f"ALTER TABLE {quote(self.name)} RECOVER PARTITIONS")
 
     def records_partitions(self) -> bool:
         return self.table.tracksPartitionsInCatalog()
 
+    def owns_files(self) -> bool:
+        """Whether the catalog removes the table's files when the table is dropped."""
+        return self.table.tableType().name() == "MANAGED"
+
+    def copy_to(self, name: str, **fields) -> None:
+        """Makes a second entry that shows the same files."""
+        self.catalog.createTable(self._with(self.table, identifier=self._identifier(name), **fields), False, False)
+
+    def forget(self) -> None:
+        """Drops the entry and leaves its files to the table that shows them now."""
+        external = self.jvm.org.apache.spark.sql.catalyst.catalog.CatalogTableType.EXTERNAL()
+        self._alter(self._with(self.table, tableType=external))
+        self.spark.sql(f"DROP TABLE {quote(self.name)}")
+
     def drop_replaced(self) -> None:
         """Has the catalog remove the files this entry showed when it was read, if they are the catalog's own."""
-        if self.table.tableType().name() != "MANAGED":
+        if not self.owns_files():
             return
         name = f"{self.name}__replaced_{uuid.uuid4().hex[:10]}"
-        self.catalog.createTable(self._with(self.table, identifier=self._identifier(name)), False, False)
+        self.copy_to(name)
         self.spark.sql(f"DROP TABLE {quote(name)}")
 
 
@@ -141,8 +172,4 @@ def partition_folders(spark: SparkSession, folder: str) -> dict[str, str]:
 
 def partition_spec(values: dict[str, object]) -> str:
     """Spells a partition as SQL does: ``k='v', year='2020'``, with ``null`` for rows without a value."""
-
-    def literal(value: object) -> str:
-        return "null" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-    return ", ".join(f"{quote(k)}={literal(v)}" for k, v in values.items())
+    return ", ".join(f"{quote(k)}={'null' if v is None else sql_text(v)}" for k, v in values.items())

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crossload.operators.schema import SchemaMismatch, compatibility_problems, conform_frame
-from crossload.operators.write import CopyError, TargetMissing, quote, table_exists, write_table
+from crossload.operators.together import TableWrite, frame_write, recover, write_together
+from crossload.operators.write import CopyError, TargetMissing, quote, table_exists
 
 REASONS = "quarantine_reasons"
 
@@ -58,9 +59,20 @@ def copy_with_quarantine(df: DataFrame, target: str, quarantine: str, required:
     Columns match by name. A row fits if no column named in ``required`` is NULL and every value can
     be stored in the target's type without loss. (Spark's Parquet tables don't keep NOT NULL, so the
     required columns are an argument.) The quarantine table has the source's columns with their
-    original values, and ``quarantine_reasons``. It is written first and dropped again if the
-    append fails, which leaves the target as it was. Each side is one scan with no shuffle.
+    original values, and ``quarantine_reasons``. Both tables take their rows together: if the copy
+    fails, neither has any, and one whose process was stopped is finished or redone when it is
+    started again. Each side is one scan with no shuffle.
     """
+    spark = df.sparkSession
+    record = f"{quarantine}__run"
+    done = recover(spark, record)
+    if done is None:
+        done = write_together(spark, _both_sides(df, target, quarantine, required), record)
+    spark.sql(f"DROP TABLE {quote(record)}")
+    return QuarantineResult(target, quarantine, *[r.rows_written for r in done])
+
+
+def _both_sides(df: DataFrame, target: str, quarantine: str, required: list[str]) -> list[TableWrite]:
     spark = df.sparkSession
     if not table_exists(spark, target):
         raise TargetMissing(f"target table {target} does not exist")
@@ -73,10 +85,5 @@ def copy_with_quarantine(df: DataFrame, target: str, quarantine: str, required:
     fits = F.size(reasons) == 0
     wanted = df.filter(fits).withColumns({c: F.col(f"`{c}`").try_cast(kind) for c, kind in narrowed.items()})
     conform_frame(wanted, declared)  # refuses before anything is written
-    set_aside = write_table(df.withColumn(REASONS, reasons).filter(F.size(REASONS) > 0), quarantine)
-    try:
-        written = write_table(wanted, target, mode="append", detect_schema=False)
-    except Exception:
-        spark.sql(f"DROP TABLE {quote(quarantine)}")
-        raise
-    return QuarantineResult(target, quarantine, written.rows_written, set_aside.rows_written)
+    set_aside = df.withColumn(REASONS, reasons).filter(F.size(REASONS) > 0)
+    return [frame_write(wanted, target, mode="append", detect_schema=False), frame_write(set_aside, quarantine)]

@@ -175,6 +175,17 @@ def write_files(df: DataFrame, folder: str, partition_by: list[str], source_part
     return _rows(obs)
 
 
+def kept_partitions(partition_by: list[str], columns: list[str]) -> list[str]:
+    """The partition columns of a replaced table that its new columns still hold, as these spell them."""
+    names = {c.lower(): c for c in columns}
+    return [names[c.lower()] for c in partition_by if c.lower() in names]
+
+
+def refuse_stream_target(spark: SparkSession, target: str, location: str) -> None:
+    if files.path_exists(spark, f"{location.rstrip('/')}/_spark_metadata"):
+        raise CopyError(f"target {target} is written by a stream, whose readers would not see appended rows")
+
+
 def write_table(
     df: DataFrame,
     target: str,
@@ -211,8 +222,7 @@ def write_table(
     if mode == "truncate":
         parts = info["partition_by"]
         if detect_schema:
-            names = {c.lower(): c for c in df.columns}
-            parts = [names[c.lower()] for c in parts if c.lower() in names] if partition_by is None else partition_by
+            parts = kept_partitions(parts, df.columns) if partition_by is None else partition_by
         else:
             df = conform_frame(df, spark.table(quote(target)).schema)
         folder = fresh_folder(info["location"], target)
@@ -221,8 +231,7 @@ def write_table(
         return WriteResult(target, mode, "replaced", rows)
 
     conformed = conform_frame(df, spark.table(quote(target)).schema)
-    if files.path_exists(spark, f"{info['location'].rstrip('/')}/_spark_metadata"):
-        raise CopyError(f"target {target} is written by a stream, whose readers would not see appended rows")
+    refuse_stream_target(spark, target, info["location"])
     if _needs_clustering(info["partition_by"], source_partitions):
         conformed = cluster_for_partitions(conformed, info["partition_by"])
     return WriteResult(target, mode, "appended", _insert(conformed, target))

@@ -30,6 +30,18 @@ def remove_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def move_file(spark: SparkSession, path: str, folder: str) -> None:
+    """Move one file into ``folder``; does nothing if it is there already."""
+    fs, source = _fs_path(spark, path)
+    _, place = _fs_path(spark, folder)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(place, source.getName())
+    if fs.exists(target):
+        return
+    fs.mkdirs(place)
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {path} to {folder}")
+
+
 def list_data_files(spark: SparkSession, path: str) -> list[str]:
     """Data files directly or deeply under ``path`` (hidden files skipped)."""
     fs, p = _fs_path(spark, path)

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from crossload.operators import refresh, relocate
+from crossload.operators import refresh, relocate, together
 from crossload.operators.fidelity import verify_copy_fidelity
 from crossload.operators.publish import CatalogEntry
 from crossload.operators.quarantine import copy_with_quarantine
@@ -120,6 +120,29 @@ def test_a_failed_quarantine_copy_leaves_neither_rows(spark, wh):
         copy_with_quarantine(df.select(F.array("a").alias("a")), f"{db}.t", f"{db}.aside", required=[])
 
 
+def test_a_quarantine_copy_stopped_midway_is_finished_once(spark, wh, monkeypatch):
+    db = wh.db("strict")
+    spark.sql(f"CREATE TABLE {db}.t (a int) USING parquet")
+    df = spark.range(9).select(F.when(F.col("id") > 5, None).otherwise(F.col("id")).alias("a"))
+
+    class Stopped(BaseException):
+        """Stands for the end of the job's process."""
+
+    def show_and_stop(*args):
+        real(*args)
+        raise Stopped
+
+    real = together._show
+    monkeypatch.setattr(together, "_show", show_and_stop)
+    with pytest.raises(Stopped):
+        copy_with_quarantine(df, f"{db}.t", f"{db}.aside", required=["a"])
+    monkeypatch.undo()
+    done = copy_with_quarantine(df, f"{db}.t", f"{db}.aside", required=["a"])
+    assert (done.rows_written, done.rows_set_aside) == (6, 3)
+    assert spark.table(f"{db}.t").count() == 6 and spark.table(f"{db}.aside").count() == 3
+    assert {r.tableName for r in spark.sql(f"SHOW TABLES IN {db}").collect()} == {"t", "aside"}
+
+
 @pytest.fixture
 def stats(spark, wh):
     db, other = wh.db("stats", "eu"), wh.db("other", "eu")
