@@ -237,7 +237,11 @@ def near_duplicates(
     sets = sets.withColumn("id", F.col("first.row_id"))  # from here on, a set goes by its first row
 
     begun = sets.select("id", "copies", "prefixes", F.posexplode("prefixes").alias("tree", "prefix"))
-    crowded = begun.groupBy("tree", "prefix").agg(F.count("*").alias("n")).filter("n > 1")
+    who = [F.bit_xor(F.xxhash64(F.lit(k), "id")).alias(f"who{k}") for k in (1, 2)]
+    groups = begun.groupBy("tree", "prefix").agg(F.count("*").alias("n"), *who).filter("n > 1")
+    # The same documents often meet in several trees; they are compared in the first.
+    firsts = groups.groupBy("n", "who1", "who2").agg(F.min(F.struct("tree", "prefix")).alias("group"))
+    crowded = firsts.select("group.*", "n")
     members = checkpointed(begun.join(crowded, ["tree", "prefix"]))
     texts = docs.select(F.col("row_id").alias("id"), "text").join(members.select("id").distinct(), "id", "left_semi")
     runs = run_sets(texts, width).dropDuplicates(["id"])
