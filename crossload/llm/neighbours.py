@@ -80,11 +80,14 @@ def best_in_cell(k: int):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
         stored = stored.sort_values("id")
         ids, v = stored["id"].to_numpy(), np.stack(stored["vector"].to_numpy())
+        lengths = np.linalg.norm(v, axis=1)
+        directions = v / lengths[:, None]
         found = []
         for start in range(0, len(queries), 512):
             part = queries.iloc[start : start + 512]
             q_ids, q = part["id"].to_numpy(), np.stack(part["vector"].to_numpy())
-            scores = np.round(q @ v.T, 12)
+            # Rounded as cosines, so that equal vectors tie however short or long they are.
+            scores = np.round(q / np.linalg.norm(q, axis=1)[:, None] @ directions.T, 12) * lengths
             scores[q_ids[:, None] == ids[None, :]] = -np.inf
             if len(ids) > k:
                 least = np.partition(scores, -k, axis=1)[:, -k][:, None]
@@ -118,19 +121,13 @@ def _search(stored: DataFrame, queries: DataFrame, k: int, tables: int, probes:
 
 
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """(id, vector as doubles, norm) of the rows that can be compared.
-
-    Left out are vectors that are NULL, empty, zero or hold NULL or non-finite components, and
-    those of another length than most.
-    """
+    """(id, vector as doubles, norm) of the rows whose vector isn't NULL, empty or zero and has only finite components."""
     vector = F.col(f"`{vector_col}`").cast("array<double>")
     rows = df.select(F.col(f"`{id_col}`").cast("long").alias("id"), vector.alias("vector"))
     fine = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     rows = rows.filter(F.col("id").isNotNull() & (F.size("vector") > 0) & fine).withColumn("norm", norm)
-    rows = rows.filter(F.col("norm") > 0)
-    usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.filter(F.size("vector") == (usual["n"] if usual else 0))
+    return rows.filter(F.col("norm") > 0)
 
 
 def nearest_neighbours(
@@ -147,10 +144,13 @@ def nearest_neighbours(
 
     Gives query_id, rank from 1, vec_id and the exact score; a query never finds its own id.
     Queries whose cells hold fewer than k others are asked again of every cell of one table, so
-    only a table of fewer than k others gives shorter lists. No usable vectors give no rows.
+    only a table of fewer than k others gives shorter lists. Vectors with another number of
+    components than most take no part. No usable vectors give no rows.
     """
     stored = usable_vectors(df, id_col, vector_col)
-    queries = usable_vectors(df.filter(is_query), id_col, vector_col) if df.columns else stored
+    usual = stored.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    fits = F.size("vector") == (usual["n"] if usual else 0)
+    stored, queries = stored.filter(fits), usable_vectors(df.filter(is_query), id_col, vector_col).filter(fits)
     size = stored.agg(F.count("*").alias("n"), F.min("norm").alias("low"), F.max("norm").alias("high")).first()
     longest = None if not size["n"] or size["high"] - size["low"] < 1e-6 * size["high"] else size["high"]
     found = checkpointed(_search(stored, queries, k, tables, probes, longest, seed))
