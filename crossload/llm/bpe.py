@@ -149,9 +149,8 @@ def encode_texts(
     encoded = _encode(cut_texts(texts, chunk, min(OVERLAP, chunk // 2)), "piece", "part_ids", ranks)
     in_order = F.array_sort(F.collect_list(F.struct("part", "part_ids")))
     whole = encoded.groupBy("key").agg(F.flatten(F.transform(in_order, lambda p: p["part_ids"])).alias(ids))
-    return short.unionByName(
-        long.drop("__text").join(whole, F.col("__key") == F.col("key")).select(*[F.col(f"`{c}`") for c in wanted], ids)
-    )
+    joined = long.drop("__text").join(whole.withColumnRenamed("key", "__encoded"), F.col("__key") == F.col("__encoded"))
+    return short.unionByName(joined.select(*[F.col(f"`{c}`") for c in wanted], ids))
 
 
 def decode_ids(df: DataFrame, ranks: bytes, ids: str = "ids", into: str = "decoded") -> DataFrame:

@@ -56,16 +56,15 @@ def mix_sources(
     """Every row with `size`, `source_size`, `target` and `copies`, the times the mix takes it.
 
     keys identify a row: equal seeds and keys give equal draws. Weights that are NULL or not
-    above 0 count as 1. NULL sources form a source of their own, rows of size 0 are taken with
+    above 0 count as 1. Columns of df named like the added ones are replaced. NULL sources form a source of their own, rows of size 0 are taken with
     the whole epochs only, and an empty table gives no rows. Only sums per source and key
     range are brought together; rows are put in order within one such range at a time.
     """
     w = F.when(weight > 0, weight).otherwise(1.0)
     draw = F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys], F.lit(seed)), F.lit(1 << 52))
     key = -F.log((draw + 0.5) / float(1 << 52)) / w  # smallest first: the order of u^(1/w), largest first
-    keyed = df.drop("size", "source_size", "target", "copies").withColumns(
-        {"size": size, "__source": F.col(f"`{source}`"), "__key": key}
-    )
+    own = {"__size": size, "__source": F.col(f"`{source}`"), "__key": key, "__row": F.struct(*[F.col(f"`{k}`") for k in keys])}
+    keyed = df.withColumns(own).drop("size", "source_size", "target", "copies").withColumnRenamed("__size", "size")
     bucket = F.floor((1 - F.exp(-F.col("__key"))) * KEY_BUCKETS).cast("int")
     keyed = keyed.withColumn("__bucket", bucket)
 
@@ -80,7 +79,7 @@ def mix_sources(
         .select(F.col("__source").alias("__s"), F.col("__bucket").alias("__b"), "__before", "source_size", "target")
     )
 
-    in_range = Window.partitionBy("__source", "__bucket").orderBy("__key", *[F.col(f"`{k}`") for k in keys])
+    in_range = Window.partitionBy("__source", "__bucket").orderBy("__key", "__row")
     placed = keyed.withColumn("__ahead", F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, 0)))
     joined = placed.join(ranges, F.col("__source").eqNullSafe(F.col("__s")) & (F.col("__bucket") == F.col("__b")))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(1)
@@ -88,7 +87,7 @@ def mix_sources(
     middle = F.col("__before") + F.col("__ahead") - F.col("size") / 2
     drawn = F.when((F.col("size") > 0) & (middle <= rest), 1).otherwise(0)
     return joined.withColumn("copies", (epochs + drawn).cast("int")).drop(
-        "__source", "__key", "__bucket", "__ahead", "__s", "__b", "__before"
+        "__source", "__key", "__row", "__bucket", "__ahead", "__s", "__b", "__before"
     )
 
 
