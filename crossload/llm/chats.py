@@ -47,9 +47,13 @@ def maximal_conversations(numbered: DataFrame) -> DataFrame:
 
 
 def render_turn(role: Column, text: Column) -> Column:
-    return F.concat(
-        F.lit("<|im_start|>"), F.coalesce(role, F.lit("")), F.lit("\n"), F.coalesce(text, F.lit("")), F.lit("<|im_end|>\n")
-    )
+    """One turn between its markers.
+
+    Markers inside the role or text get a backslash after their first character, one more than they
+    have, so that no text can pass for a turn of its own and the original can be restored.
+    """
+    role, text = (F.regexp_replace(F.coalesce(c, F.lit("")), r"<(\\*\|im_(?:start|end)\|>)", r"<\\$1") for c in (role, text))
+    return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
 
 
 def collapse_and_render(turns: DataFrame) -> DataFrame:

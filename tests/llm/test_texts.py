@@ -200,6 +200,18 @@ def test_mix_meets_its_targets(docs, none):
     assert mix(none).count() == 0
 
 
+def test_a_column_named_like_an_added_one_is_replaced(spark):
+    df = spark.createDataFrame([("a", 5, 1), ("a", 7, 2), ("b", 9, 3)], "source string, size long, target int")
+    found = mixing.mix_sources(df, F.col("size"), F.lit(1.0), ["target"])
+    assert sorted((r.source, r.size, r.source_size) for r in found.collect()) == [("a", 5, 12), ("a", 7, 12), ("b", 9, 9)]
+
+
+def test_long_texts_keep_a_column_named_key(spark):
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    df = spark.createDataFrame([("one", "some words " * 50)], "key string, text string")
+    assert bpe.encode_texts(df, ranks, chunk=100).first().key == "one"
+
+
 def test_licenses_are_found_exactly(spark):
     filler = " ".join(PROSE)
     rows = [(k, f"{filler[: 40 * k]}\n{text} {filler[:99]}") for k, (_, text) in enumerate(licenses.TEMPLATES)]
