@@ -17,7 +17,8 @@
    failure is reported and the other copies go on.
 
 A truncate that fails or is cancelled keeps the target's old rows
-(``operators.write``). Nothing here is a transaction across tables.
+(``operators.write``). Nothing here is a transaction
+across tables; ``operators.together`` publishes a list's targets all or none.
 """
 
 from __future__ import annotations
