@@ -82,7 +82,11 @@ def copy_across_locations(
     sid = staging_id or uuid.uuid4().hex
     exported = export_table(spark, source, locations.staging_uri(src_loc, "export"), sid)
     moved = transfer_files(spark, exported.path, locations.staging_uri(tgt_loc, "import"), sid)
+    if moved.rows != exported.rows:
+        raise CopyError(f"{moved.rows} of {exported.rows} rows of {source} arrived; {target} is as before")
     result = load_table(spark, moved.path, target, mode=mode, detect_schema=detect_schema, partition_by=partition_by)
+    if result.rows_written != moved.rows:
+        raise CopyError(f"{result.rows_written} of {moved.rows} rows were loaded into {target}; the staged files are kept")
     files.remove_path(spark, exported.path)
     files.remove_path(spark, moved.path)
     return result

@@ -120,6 +120,11 @@ class CatalogEntry:
     def records_partitions(self) -> bool:
         return self.table.tracksPartitionsInCatalog()
 
+    def option(self, name: str) -> str | None:
+        """One of the options that readers of the table's files are given."""
+        found = self.table.storage().properties().get(name)
+        return found.get() if found.isDefined() else None
+
     def owns_files(self) -> bool:
         """Whether the catalog removes the table's files when the table is dropped."""
         return self.table.tableType().name() == "MANAGED"

@@ -42,6 +42,14 @@ def move_file(spark: SparkSession, path: str, folder: str) -> None:
         raise OSError(f"could not move {path} to {folder}")
 
 
+def rename_folder(spark: SparkSession, path: str, new: str) -> None:
+    """Give a folder another name, which must be free."""
+    fs, source = _fs_path(spark, path)
+    _, target = _fs_path(spark, new)
+    if fs.exists(target) or not fs.rename(source, target):
+        raise OSError(f"could not rename {path} to {new}")
+
+
 def list_data_files(spark: SparkSession, path: str) -> list[str]:
     """Data files directly or deeply under ``path`` (hidden files skipped)."""
     fs, p = _fs_path(spark, path)
@@ -57,6 +65,16 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
     return out
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of all files below ``folder``, hidden ones too, relative to it."""
+    fs, p = _fs_path(spark, folder)
+    root = fs.makeQualified(p).toUri().getPath().rstrip("/") + "/"
+    found, it = [], fs.listFiles(p, True)
+    while it.hasNext():
+        found.append(it.next().getPath().toUri().getPath().removeprefix(root))
+    return sorted(found)
+
+
 def normalise_uri(uri: str) -> str:
     """One spelling per folder: ``file:///x``, ``file:/x`` and ``/x`` agree; no trailing slash."""
     u = uri.strip()

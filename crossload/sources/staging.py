@@ -33,7 +33,8 @@ class Staged:
     rows: int
 
 
-def _count_write(df: DataFrame, folder: str, run_id: str | None) -> Staged:
+def stage_rows(df: DataFrame, folder: str, run_id: str | None) -> Staged:
+    """Write rows to Parquet files in a new sub-folder of ``folder``."""
     # Each export or transfer writes a folder of its own, so it holds only
     # this run's files and never touches files it did not make.
     path = f"{folder.rstrip('/')}/{run_id or uuid.uuid4().hex}"
@@ -44,12 +45,12 @@ def _count_write(df: DataFrame, folder: str, run_id: str | None) -> Staged:
 
 def export_table(spark: SparkSession, source: str, folder: str, run_id: str | None = None) -> Staged:
     """Unload catalog table ``source`` to Parquet files in a new sub-folder of ``folder``."""
-    return _count_write(spark.table(quote(source)), folder, run_id)
+    return stage_rows(spark.table(quote(source)), folder, run_id)
 
 
 def transfer_files(spark: SparkSession, from_path: str, to_folder: str, run_id: str | None = None) -> Staged:
     """Move staged files between locations with one distributed read-and-write."""
-    return _count_write(spark.read.parquet(from_path), to_folder, run_id)
+    return stage_rows(spark.read.parquet(from_path), to_folder, run_id)
 
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame:

@@ -8,9 +8,10 @@ source files were consumed, so a stop at any point followed by a restart
 neither loses nor repeats a row; rows repeated in the source stay repeated.
 The target is created from the source schema when missing.
 
-The file sink hides files it did not write, so the target must be missing
-or made by this stream; appending a stream to an existing batch-written
-table is refused.
+The file sink hides files it did not write. A target that exists already and
+was not made by a stream therefore gets its batches as ``gather`` adds them:
+its rows stay, and others may go on writing to it. Several streams, each with
+a checkpoint of its own, may feed such a table.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from crossload.operators.write import CopyError, table_info
+from crossload.operators.write import table_info
 from crossload.sources import files
+from crossload.streaming.gather import append_stream
 
 
 def replicate_stream(
@@ -40,17 +42,16 @@ def replicate_stream(
     a scheduled job resumes; otherwise the query keeps running with
     ``processing_time`` triggers.
     """
-    if spark.catalog.tableExists(target):
-        loc = table_info(spark, target)["location"]
-        if not files.path_exists(spark, f"{loc.rstrip('/')}/_spark_metadata"):
-            raise CopyError(f"target {target} was not made by a stream; its rows would be hidden by the stream sink")
+    exists = spark.catalog.tableExists(target)
+    by_sink = not exists or files.path_exists(spark, f"{table_info(spark, target)['location'].rstrip('/')}/_spark_metadata")
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream: DataFrame = reader.parquet(source_path)
-    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.format("parquet").outputMode("append") if by_sink else append_stream(stream, target)
+    writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.toTable(target)
+    return writer.toTable(target) if by_sink else writer.start()
