@@ -7,7 +7,7 @@ forms, notices and comments is left out.
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from html import unescape
 from math import log
 
@@ -31,9 +31,12 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements, and words in an element's class, id or role, that mark what is not the article.
 ASIDE = frozenset("nav aside footer form button menu dialog".split())
+#: Parts of a name count, so that `comments-area` is one of comments, but not what a holder is said to have or lack.
 ASIDE_WORD = re.compile(
-    r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|menu|nav|navigation|newsletter"
-    r"|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)(?:$|\s)",
+    r"(?<!has[-_])(?<!no[-_])(?<!with[-_])(?<!without[-_])(?<![^\s_-])"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav|navigation|newsletter"
+    r"|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|(?:site|top|global)[-_]header)"
+    r"(?![^\s_-])",
     re.I,
 )
 #: Elements that hold the article, whatever they are called.
@@ -43,19 +46,33 @@ MOST = 0.8
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Words seen in (content, elsewhere) before any page is read, so that few labelled pages suffice.
 PRIOR = {"p": (50, 5), "h1": (20, 2), "h2": (20, 5), "blockquote": (20, 2), "pre": (20, 2), "td": (10, 10)}
-PRIOR |= dict.fromkeys(("nav", "aside", "footer", "header", "form", "a", "li", "aside-word"), (2, 20))
+PRIOR |= dict.fromkeys(("li", "dd", "dt"), (20, 5))  # menus are lists too, but of links
+PRIOR |= dict.fromkeys(("nav", "aside", "footer", "header", "form", "a", "aside-word"), (2, 20))
 TRAINING_PAGES = 2000
 LABELLED = r"(?i)<(article|main)\b"
+#: A part of class names marks a side part if labelled pages have this many words under it, all outside their article.
+NAME_WORDS = 200
 
 
-def tokens(html: str, asides: list[int] | None = None) -> Iterator[tuple[str, str, int, str]]:
+def name_parts(attrs: str) -> set[str]:
+    """The parts of an element's class names, id and role, as keys of learned weights."""
+    names = " ".join("".join(x) for x in NAMED.findall(attrs)).lower()
+    return {f".{part}" for part in re.split(r"[\s_-]+", names) if part.isalpha()}
+
+
+def tokens(
+    html: str, asides: list[int] | None = None, known: Container[str] = (), parts: list[set[str]] | None = None
+) -> Iterator[tuple[str, str, int, str]]:
     """(tag, text, the innermost element set aside, the element around it) in page order.
 
     A tag has no text, and a text no tag. `/` stands before the name of a closed element. Elements
     set aside are numbered from 1; `asides` receives for each the number of the next one around it, or 0.
+    Elements with a name part in `known` are set aside too. `parts` holds the name parts of all open elements.
     """
     asides = [] if asides is None else asides
     asides.append(0)
+    parts = [] if parts is None else parts
+    labelled = re.search(LABELLED, html) is not None
     open_: list[tuple[str, int]] = []
     for m in TOKEN.finditer(html):
         name, apart, around = m["tag"], open_[-1][1] if open_ else 0, open_[-1][0] if open_ else "body"
@@ -66,19 +83,26 @@ def tokens(html: str, asides: list[int] | None = None) -> Iterator[tuple[str, st
             if m["end"]:
                 at = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][0].removesuffix("!") == name), None)
                 if at is not None:
-                    del open_[at:]
+                    del open_[at:], parts[at:]
                 yield "/" + name, "", apart, around
                 continue
-            named = name not in CONTENT and any(ASIDE_WORD.search("".join(x)) for x in NAMED.findall(m["attrs"]))
+            own = name_parts(m["attrs"]) if m["attrs"] else set()
+            named = name not in CONTENT and (
+                any(ASIDE_WORD.search("".join(x)) for x in NAMED.findall(m["attrs"])) or any(part in known for part in own)
+            )
+            if name == "header" and labelled and not any(o[0] in ("article", "main") for o in open_):
+                named = True  # the page's own header, not the article's
             if name == "p" and open_ and open_[-1][0] in ("p", "b", "i", "em", "strong", "span"):
                 while open_ and open_[-1][0] in ("p", "b", "i", "em", "strong", "span"):
                     open_.pop()  # a new paragraph ends one that was left open
+                    parts.pop()
                 apart = open_[-1][1] if open_ else 0
             if name not in VOID:
                 if named or name in ASIDE:
                     asides.append(apart)
                     apart = len(asides) - 1
                 open_.append((name + "!" * named, apart))
+                parts.append(own)
             yield name, "", apart, around
 
 
@@ -89,22 +113,30 @@ def _place(around: str) -> str:
 def learned_weights(pages: DataFrame, html: str = "html", most: int = TRAINING_PAGES) -> dict[str, tuple[float, float]]:
     """Scores (of a word, of the tag) for each element name, from at most `most` labelled pages.
 
-    A page is labelled if it marks its content by an article or main element. Only counts per
-    element name reach the driver.
+    A page is labelled if it marks its content by an article or main element. Parts of class names
+    that only occur outside the content are learned too, each under a leading dot. Only counts of
+    the most frequent names reach the driver.
     """
-    sample = pages.select(F.col(f"`{html}`").alias("html")).filter(F.col("html").rlike(LABELLED))
-    sample = sample.orderBy(F.xxhash64("html")).limit(most).repartition(16, F.xxhash64("html"))
+    labelled = pages.select(F.col(f"`{html}`").alias("html")).filter(F.col("html").rlike(LABELLED))
+    labelled = labelled.withColumn("hash", F.xxhash64("html"))
+    # Hashes choose the pages, so that no task gathers whole pages to choose from. Copies of a page count once.
+    last = labelled.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
+    sample = labelled.filter(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).select("html")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, outside = Counter(), Counter()
         for batch in batches:
             for page in batch.column(0):
-                depth = 0
-                for tag, text, _, around in tokens(page.as_py()):
+                depth, parts = 0, []
+                for tag, text, apart, around in tokens(page.as_py(), parts=parts):
                     depth += (tag in ("article", "main")) - (tag in ("/article", "/main"))
-                    if text:
-                        (inside if depth > 0 else outside)[_place(around)] += len(text.split())
-        names = [n for n in {*inside, *outside} if n.isalnum() or n == "aside-word"]
+                    if text and (n := len(text.split())):
+                        counts = inside if depth > 0 else outside
+                        if not apart or around in PRIOR and PRIOR[around][0] < PRIOR[around][1] or around.endswith("!"):
+                            counts[_place(around)] += n  # lists in menus say nothing about lists in articles
+                        for part in set().union(*parts):
+                            counts[part] += n
+        names = [n for n in {*inside, *outside} if n.removeprefix(".").isalnum() or n == "aside-word"]
         yield pa.RecordBatch.from_pydict(
             {"name": names, "inside": [inside[n] for n in names], "outside": [outside[n] for n in names]},
             schema=pa.schema({"name": pa.string(), "inside": pa.int64(), "outside": pa.int64()}),
@@ -115,6 +147,10 @@ def learned_weights(pages: DataFrame, html: str = "html", most: int = TRAINING_P
     seen = {r["name"]: (r["i"], r["o"]) for r in rows.limit(500).collect()}
     weights = {}
     for name in {*seen, *PRIOR}:
+        if name.startswith("."):
+            if seen[name][0] == 0 and seen[name][1] >= NAME_WORDS:
+                weights[name] = (-3.0, -1.5)
+            continue
         i, o = (a + b + 1 for a, b in zip(seen.get(name, (0, 0)), PRIOR.get(name, (2, 2)), strict=True))
         word = max(-3.0, min(3.0, log(i / o)))
         weights[name] = (word, min(-0.1, word / 2))
@@ -124,7 +160,7 @@ def learned_weights(pages: DataFrame, html: str = "html", most: int = TRAINING_P
 def main_text(html: str, weights: dict[str, tuple[float, float]]) -> str:
     """The blocks of the best region, with references decoded and white space made single."""
     asides: list[int] = []
-    page = list(tokens(html, asides))
+    page = list(tokens(html, asides, weights))
     best, best_run, total, start = 0.0, (0, 0), 0.0, 0
     for at, (tag, text, _, around) in enumerate(page):
         if text:

@@ -88,6 +88,45 @@ def test_article_stays_whatever_holds_it(spark):
     assert {r.page_id: r.text for r in found.collect()} == dict.fromkeys(range(4), text)
 
 
+ITEMS = "".join(f"<li>Item {k} of the list says something</li>" for k in range(6))
+PARAGRAPHS = "".join(f"<p>Paragraph {k} has some words and ends here.</p>" for k in range(5))
+LINKS = "".join(f"<li class='menu-item'><a href='/{k}'>Section {k}</a></li>" for k in range(8))
+LAYOUTS = {
+    "a list first": f"<nav><ul>{LINKS}</ul></nav><article><h1>Head</h1><ul>{ITEMS}</ul>{PARAGRAPHS}</article>",
+    "a list last": f"<div id='main-menu'><ul>{LINKS}</ul></div><div class='entry-content'><h1>Head</h1>{PARAGRAPHS}<ol>{ITEMS}</ol></div>",
+    "lists only": f"<ul class='nav'>{LINKS}</ul><main><h1>Head</h1><ul>{ITEMS}</ul></main><footer><ul>{LINKS}</ul></footer>",
+    "lists without a holder": f"<ul>{LINKS}</ul><h1>Head</h1><ul>{ITEMS}</ul><ul>{LINKS}</ul>",
+    "site header": f"<div class='site-header'><p>Our motto is to be good.</p></div><div><h1>Head</h1>{PARAGRAPHS}</div>",
+    "plain header": f"<header><h2>The Daily Paper</h2></header><article><header><h1>Head</h1></header>{PARAGRAPHS}</article>",
+    "cookie notice": f"<div><h1>Head</h1>{PARAGRAPHS}<div class='cookie-notice'><p>We use cookies on this site.</p></div></div>",
+    "comments": f"<div><h1>Head</h1>{PARAGRAPHS}<div class='comments-area'><ol><li><p>I agree with it all.</p></li></ol></div></div>",
+    "related posts": f"<main><h1>Head</h1>{PARAGRAPHS}<section class='related_posts'><h2>More</h2><p>Read this too.</p></section></main>",
+    "table layout": f"<table><tr><td class='left-sidebar'><p>Our archive of months.</p></td><td><h1>Head</h1>{PARAGRAPHS}</td></tr></table>",
+    "wrapper": f"<div class='wrap has-sidebar'><div class='no-comments'><h1>Head</h1>{PARAGRAPHS}</div><div class='sidebar-1'>Old news</div></div>",
+    "definitions": f"<aside>Write to us today.</aside><div><h1>Head</h1><dl><dt>Term</dt><dd>What it means in words.</dd></dl>{PARAGRAPHS}</div>",
+}
+
+
+def test_articles_of_many_layouts(spark):
+    # Made-up labelled pages, as most crawls hold them; their side parts have names of their own.
+    label = f"<nav><ul>{LINKS}</ul></nav><div class='zx-box'>{'Call us now. ' * 5}</div><article><h1>Head</h1>{PARAGRAPHS}%d</article>"
+    rows = [(name, f"<html><body>{page}</body></html>") for name, page in LAYOUTS.items()]
+    rows += [(f"label {k}", label % k) for k in range(30)]
+    rows.append(("learned name", f"<div><h1>Head</h1>{PARAGRAPHS}<div class='right zx'>Order it here.</div></div>"))
+    found = {r.name: r.text for r in pages.extract_main_text(spark.createDataFrame(rows, "name string, html string")).collect()}
+    items = [f"Item {k} of the list says something" for k in range(6)]
+    paragraphs = [f"Paragraph {k} has some words and ends here." for k in range(5)]
+    middle = {
+        "a list first": items + paragraphs,
+        "a list last": paragraphs + items,
+        "lists only": items,
+        "lists without a holder": items,
+        "definitions": ["Term", "What it means in words.", *paragraphs],
+    }
+    wanted = {name: "\n\n".join(["Head", *middle.get(name, paragraphs)]) for name in [*LAYOUTS, "learned name"]}
+    assert {name: found[name] for name in wanted} == wanted
+
+
 def test_snapshots_collapse_to_the_longest(spark):
     # Made-up turns: 1 and 2 begin 3; 5 equals 3; 4 differs in its second turn.
     turns = [("user", "hi"), ("assistant", "hello"), ("user", None)]
