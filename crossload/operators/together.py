@@ -124,12 +124,14 @@ def _action(spark: SparkSession, write: TableWrite) -> str:
 def _write_pending(spark: SparkSession, jobs: list[tuple[TableWrite, str]], max_parallel: int) -> list[int]:
     """Fills the pending tables side by side; the first failure cancels the others."""
     group, sc = f"write-together-{uuid.uuid4().hex}", spark.sparkContext
+    failures: list[Exception] = []
 
     def fill(job: tuple[TableWrite, str]) -> int:
-        sc.setJobGroup(group, f"write {job[0].target}", interruptOnCancel=True)
         try:
+            sc.setJobGroup(group, f"write {job[0].target}", interruptOnCancel=True)
             return job[0].fill(job[1])
-        except Exception:
+        except Exception as error:
+            failures.append(error)
             sc.cancelJobGroup(group)
             raise
 
@@ -139,7 +141,8 @@ def _write_pending(spark: SparkSession, jobs: list[tuple[TableWrite, str]], max_
             return [w.result() for w in waiting]
         except Exception:
             pool.shutdown(cancel_futures=True)
-            raise
+            # Writes listed earlier may have failed later, by being cancelled.
+            raise failures[0] from None
 
 
 def _append_files(spark: SparkSession, pending: str, target: str, run: str) -> None:

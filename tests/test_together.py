@@ -1,5 +1,8 @@
 """Writing several tables together: results, failures, and stops at every step."""
 
+import threading
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -190,3 +193,19 @@ def test_a_temporary_view_does_not_keep_the_new_dataset_of_an_undone_run(spark,
         assert not spark.catalog.databaseExists(new)
     finally:
         spark.catalog.dropTempView(f"seen_{wh.tag}")
+
+
+def test_the_failure_that_cancelled_the_others_is_raised():
+    cancelled = threading.Event()
+
+    def wait(pending):
+        assert cancelled.wait(30)
+        raise RuntimeError("cancelled")
+
+    def fail(pending):
+        raise ValueError("the cause")
+
+    context = SimpleNamespace(setJobGroup=lambda *args, **options: None, cancelJobGroup=lambda group: cancelled.set())
+    writes = [(SimpleNamespace(target=f.__name__, fill=f), "pending") for f in (wait, fail)]
+    with pytest.raises(ValueError, match="the cause"):
+        together._write_pending(SimpleNamespace(sparkContext=context), writes, 2)
